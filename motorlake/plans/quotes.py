@@ -127,3 +127,10 @@ SELECT account_id, job_number, policy_number, bound_in_account FROM (
   SELECT account_id, job_number, policy_number, count(*) OVER (PARTITION BY account_id) AS bound_in_account
   FROM quotes WHERE lower(trim(period_status)) = 'bound') WHERE bound_in_account >= 2
 """
+
+
+def prospect_identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes of one person across accounts, grouped by shared identity keys."""
+    from motorlake.operators.identity import prospect_identity_graph as graph
+
+    return graph(_q(spark, data_dir))
