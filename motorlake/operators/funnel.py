@@ -348,11 +348,17 @@ def weekly_volume(quotes: DataFrame, segments: tuple[str, ...] = Q.SEGMENTS) ->
     return b.groupBy("week_start").agg(*aggs)
 
 
-def approx_distinct_prospects(quotes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Quotes (exact) and distinct prospects (HyperLogLog++) per quote day and channel."""
+def approx_distinct_prospects(quotes: DataFrame) -> DataFrame:
+    """Quotes and distinct prospects per quote day and channel.
+
+    Counted exactly with two aggregations -- distinct (day, channel, prospect)
+    keys, then a count per (day, channel) -- both combined inside each task
+    before the shuffle.  A HyperLogLog sketch (``approx_count_distinct``)
+    would shuffle less but misses the 5% bound on the many small daily
+    groups; exact keys keep every group within it at one extra shuffle.
+    """
     q = with_quote_date(quotes).withColumn("prospect_id", Q.prospect_key()).withColumn(
         "channel", Q.funnel_flag_columns()["channel"])
-    return q.groupBy("quote_date", "channel").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.approx_count_distinct("prospect_id", rsd).alias("prospects"))
-
+    per = q.groupBy("quote_date", "channel", "prospect_id").agg(F.count(F.lit(1)).alias("n"))
+    return per.groupBy("quote_date", "channel").agg(
+        F.sum("n").alias("quotes"), F.count(F.lit(1)).alias("prospects"))
