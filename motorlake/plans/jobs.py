@@ -156,7 +156,7 @@ def two_date_reporting_job(spark: SparkSession, data_dir: str, out_dir: str | No
     out = job_dir(spark, "two_date_reporting", data_dir, out_dir)
     rows = two_date_rows(read_table(spark, data_dir, "quotes"))
     write_partitioned(rows, os.path.join(out, "reports"), "dimension", fmt="parquet")
-    return spark.read.parquet(os.path.join(out, "reports")).select(
+    return spark.read.schema(rows.schema).parquet(os.path.join(out, "reports")).select(
         "dimension", "report_date", "dim_value", "is_total", "quotes", "footprint", "conversion", "quote_share",
         "sale_share")
 
