@@ -31,18 +31,76 @@ DENSITY_VARIABLES = (
 GRID_POINTS = 200
 
 
+def exact_quantiles(df: DataFrame, measure: str, group: str, probs=QUARTILES, accuracy: int = 100_000) -> DataFrame:
+    """Exact quantiles per group (linear interpolation at rank ``(n - 1) q``) without gathering groups.
+
+    Groups of at most ``accuracy`` rows use Spark's exact ``percentile`` (a
+    bounded group).  For larger groups a mergeable sketch
+    (``percentile_approx``, rank error at most ``n / accuracy``) brackets each
+    wanted rank between two values ``3 n / accuracy`` ranks away; a second pass
+    counts the values below each bracket and gathers only the distinct values
+    inside it with their multiplicities -- a few per hundred thousand rows --
+    from which the exact order statistics are read.  Every pass is an
+    aggregation combined inside each task.
+    """
+    v = F.col(measure).cast("double")
+    g = df.select(F.col(group).cast("string").alias("group_value"), v.alias("v")).where(F.col("v").isNotNull())
+    eps = 3.0 / accuracy
+    lo_p = [max(0.0, q - eps) for q in probs]
+    hi_p = [min(1.0, q + eps) for q in probs]
+    br = g.groupBy("group_value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("v", lo_p, accuracy).alias("lo"),
+        F.percentile_approx("v", hi_p, accuracy).alias("hi"))
+    x = g.alias("x").join(br.alias("b"), F.col("x.group_value").eqNullSafe(F.col("b.group_value"))).select(
+        F.col("x.group_value").alias("group_value"), "x.v", "b.n", "b.lo", "b.hi")
+    small = (x.where(F.col("n") <= accuracy).groupBy("group_value")
+              .agg(F.percentile("v", list(probs)).alias("_q"))
+              .select("group_value", *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))]))
+    x = x.where(F.col("n") > accuracy)
+    below = x.groupBy("group_value").agg(
+        F.first("n").alias("n"), *[F.count_if(F.col("v") < F.col("lo")[i]).alias(f"b{i}") for i in range(len(probs))])
+    which = F.filter(F.array(*[F.when(F.col("v").between(F.col("lo")[i], F.col("hi")[i]), F.lit(i))
+                               for i in range(len(probs))]), lambda e: e.isNotNull())
+    inside = (x.select("group_value", "v", F.explode(which).alias("i"))
+               .groupBy("group_value", "i", "v").agg(F.count(F.lit(1)).alias("c"))
+               .groupBy("group_value", "i").agg(F.sort_array(F.collect_list(F.struct("v", "c"))).alias("vals")))
+    t = inside.alias("y").join(below.alias("w"), F.col("y.group_value").eqNullSafe(F.col("w.group_value")))
+    qs = F.array(*[F.lit(float(q)) for q in probs])
+    r = (F.col("w.n") - 1) * qs[F.col("y.i")]
+    r0 = F.floor(r).cast("long")
+    below_i = F.array(*[F.col(f"w.b{i}") for i in range(len(probs))])[F.col("y.i")]
+
+    def at(rank: Column) -> Column:
+        target = rank - below_i
+        acc = F.aggregate(F.col("y.vals"),
+                          F.struct(F.lit(0).cast("long").alias("s"), F.lit(None).cast("double").alias("f")),
+                          lambda a, e: F.struct((a["s"] + e["c"]).alias("s"),
+                                                F.when(a["f"].isNull() & (a["s"] + e["c"] > target), e["v"])
+                                                 .otherwise(a["f"]).alias("f")))
+        return acc["f"]
+
+    v0, v1 = at(r0), at(F.ceil(r).cast("long"))
+    vals = t.select(F.col("y.group_value").alias("group_value"), F.col("y.i").alias("i"),
+                    (v0 + (r - r0) * (v1 - v0)).alias("q"))
+    large = vals.groupBy("group_value").agg(
+        *[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
+    return small.unionByName(large)
+
+
 def describe_by(df: DataFrame, measure: str, group: str) -> DataFrame:
     """Summary statistics of ``measure`` per ``group`` (null group kept, null values skipped).
 
     Quartiles are exact, interpolating linearly between order statistics at
-    position ``(n - 1) q``.
+    position ``(n - 1) q`` (see :func:`exact_quantiles`).
     """
-    g = df.groupBy(F.col(group).cast("string").alias("group_value")).agg(
+    base = df.groupBy(F.col(group).cast("string").alias("group_value")).agg(
         F.count(measure).alias("count"), F.avg(measure).alias("mean"), F.stddev_samp(measure).alias("std"),
-        F.min(measure).alias("min"), F.percentile(measure, list(QUARTILES)).alias("_q"),
-        F.max(measure).alias("max"))
-    return g.select("group_value", "count", "mean", "std", "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
+        F.min(measure).alias("min"), F.max(measure).alias("max"))
+    qs = exact_quantiles(df, measure, group)
+    j = base.alias("a").join(qs.alias("q"), F.col("a.group_value").eqNullSafe(F.col("q.group_value")), "left")
+    return j.select(F.col("a.group_value").alias("group_value"), "a.count", "a.mean", "a.std", "a.min",
+                    F.col("q.q0").alias("q25"), F.col("q.q1").alias("q50"), F.col("q.q2").alias("q75"), "a.max")
 
 
 def histogram(df: DataFrame, measure: str, series_col: str | None = None, bins: int = 30) -> DataFrame:
