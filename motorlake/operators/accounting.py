@@ -25,8 +25,8 @@ expansion is therefore linear in the data, not in data x calendar length.
 
 Exact repeated invoice rows are first collapsed into one row with a
 ``copies`` weight (a partial aggregation, so a hot invoice costs nothing
-extra), which keeps every later window bounded by the number of distinct
-versions x months of one invoice.
+extra).  The normalising sums are aggregations joined back on the invoice and
+period keys rather than windows, so no key's rows need to meet in one task.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.functions.columns import add_months, flag, parse_month
@@ -158,13 +158,17 @@ def ledger(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFr
           .withColumn("raw_written", F.when(flag(bound_month == F.col("month")), F.lit(1.0)).otherwise(F.lit(0.0)))
           .where(((F.col("earned_days") > 0) & (F.col("dur") > 0)) | (F.col("raw_written") > 0)))
 
-    inv = Window.partitionBy("policy_number", "invoice_number")
-    per = Window.partitionBy("policy_period_id")
+    # Normalising sums per invoice and per policy period: aggregations (combined
+    # inside each task) joined back on their keys, so a key holding a large
+    # share of the rows is pre-aggregated and its join is split by adaptive
+    # execution, instead of one window partition landing in a single task.
     n = F.col("copies")
-    x = (x.withColumn("s_w", F.sum(n * F.col("raw_written")).over(inv))
-          .withColumn("s_e", F.sum(n * F.col("raw_earned")).over(inv))
-          .withColumn("p_w", F.sum(n * F.col("raw_written")).over(per))
-          .withColumn("p_e", F.sum(n * F.col("raw_earned")).over(per)))
+    inv_keys, per_key = ["policy_number", "invoice_number"], ["policy_period_id"]
+    inv_sums = x.groupBy(*inv_keys).agg(F.sum(n * F.col("raw_written")).alias("s_w"),
+                                        F.sum(n * F.col("raw_earned")).alias("s_e"))
+    per_sums = x.groupBy(*per_key).agg(F.sum(n * F.col("raw_written")).alias("p_w"),
+                                       F.sum(n * F.col("raw_earned")).alias("p_e"))
+    x = x.join(inv_sums, inv_keys).join(per_sums, per_key)
     w_ratio = F.coalesce(F.try_divide(F.col("raw_written"), F.col("s_w")), F.lit(0.0))
     e_ratio = F.when(F.col("s_e") == 0, w_ratio).otherwise(F.try_divide(F.col("raw_earned"), F.col("s_e")))
     w_exp = F.coalesce(F.try_divide(F.col("raw_written"), F.col("p_w")), F.lit(0.0))
@@ -271,17 +275,18 @@ def reinsurer_statement(led_net: DataFrame, segments: DataFrame, cutoff: str | _
     j = led_net.join(segments, "policy_number", "left")
     upto = F.col("month") <= F.lit(c)
     keyed = j.withColumn("m", F.when(upto, F.col("month")).otherwise(F.lit(c)))
-    zero_rows = (j.select(segment).distinct().withColumn("m", F.lit(c)))
     amounts = ["written_premium", "earned_premium", "written_exposure", "net_written_exposure", "earned_exposure"]
-    rows = keyed.select("m", segment, *[F.when(upto, F.col(a)).alias(a) for a in amounts],
-                        F.when(~upto, F.col("earned_premium")).alias("later_earned"),
-                        F.lit(1).alias("real"))
-    zeros = zero_rows.select("m", segment, *[F.lit(None).cast("double").alias(a) for a in amounts],
-                             F.lit(None).cast("double").alias("later_earned"), F.lit(0).alias("real"))
-    g = rows.unionByName(zeros).groupBy("m", segment).agg(
-        *[F.coalesce(F.sum(a), F.lit(0.0)).alias(a) for a in amounts],
-        F.coalesce(F.sum("later_earned"), F.lit(0.0)).alias("reserve"))
-    return g.select(
+    g = keyed.groupBy("m", segment).agg(
+        *[F.coalesce(F.sum(F.when(upto, F.col(a))), F.lit(0.0)).alias(a) for a in amounts],
+        F.coalesce(F.sum(F.when(~upto, F.col("earned_premium"))), F.lit(0.0)).alias("reserve"))
+    # Segments without a row at C get one with zeros; both sides are small aggregates.
+    at_c = g.where(F.col("m") == F.lit(c)).select(F.col(segment).alias("_s"))
+    segs = g.select(segment).distinct()
+    missing = segs.join(at_c, segs[segment].eqNullSafe(at_c["_s"]), "left_anti")
+    zeros = missing.select(F.lit(c).alias("m"), segment, *[F.lit(0.0).alias(a) for a in amounts],
+                           F.lit(0.0).alias("reserve"))
+    out = g.unionByName(zeros)
+    return out.select(
         F.col("m").alias("month"), segment, *amounts,
         F.when(F.col("m") == F.lit(c), F.col("reserve")).alias("unearned_reserve"))
 
