@@ -5,7 +5,8 @@ its progress in a checkpoint folder (so a restart resumes exactly where it
 stopped: no row lost, none counted twice) and maintains a result table that
 the function returns once every available file is processed
 (``trigger(availableNow=True)``).  Pass the same ``out_dir`` to resume; the
-default is a stable folder per input under the shared checkpoint folder.
+default is a stable folder per input and library version under the shared
+checkpoint folder, so a new library version starts from a fresh state.
 
 * ``quote_funnel_stream``: daily quote/view/sale counts per channel.  No
   watermark: a late quote updates its own day however late it arrives; the
@@ -27,6 +28,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlake import __version__
 from motorlake.operators import accounting as A
 from motorlake.operators import claims as C
 from motorlake.operators import quotes as Q
@@ -55,7 +57,7 @@ def _run(writer) -> None:
 
 def quote_funnel_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily quotes, views and sales per channel, maintained as quotes arrive."""
-    out = job_dir(spark, "quote_funnel_stream", data_dir, out_dir)
+    out = job_dir(spark, f"quote_funnel_stream-v{__version__}", data_dir, out_dir)
     flags = Q.funnel_flag_columns()
     counts = (table_stream(spark, data_dir, "quotes")
               .select(Q.quote_date().alias("quote_date"), flags["channel"].alias("channel"),
@@ -80,7 +82,7 @@ def _invoice_bucket(n: int = LEDGER_BUCKETS):
 def invoice_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           calendar: A.Calendar = A.DEFAULT_CALENDAR, buckets: int = LEDGER_BUCKETS) -> DataFrame:
     """Written and earned premium per invoice and month, kept current as invoice rows arrive."""
-    out = job_dir(spark, "invoice_ledger_stream", data_dir, out_dir)
+    out = job_dir(spark, f"invoice_ledger_stream-v{__version__}", data_dir, out_dir)
     raw, ledger = os.path.join(out, "raw"), os.path.join(out, "ledger")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -105,7 +107,7 @@ def invoice_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def claims_watch_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Suspicious open claims flagged as claims arrive; a repeated claim emits nothing new."""
-    out = job_dir(spark, "claims_watch_stream", data_dir, out_dir)
+    out = job_dir(spark, f"claims_watch_stream-v{__version__}", data_dir, out_dir)
     from motorlake.sources.tables import read_table
 
     quotes = read_table(spark, data_dir, "quotes")
