@@ -139,3 +139,41 @@ FROM (
   FROM invoices
 ) WHERE rn = 1
 """
+
+POLICY_EXPOSURE_SQL = """
+WITH cal AS (
+  SELECT CAST(m AS DATE) AS b, CAST(m + INTERVAL 1 MONTH AS DATE) AS e
+  FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(m)
+), rows AS (
+  SELECT *, coalesce(policy_period_cancellation_date, policy_period_expiration_date) - 1 AS pend FROM invoices
+), x AS (
+  SELECT r.policy_period_id, c.b,
+         CASE WHEN date_diff('day', r.policy_period_effective_date, r.pend) = 0 THEN 1
+              WHEN date_diff('day', r.policy_period_effective_date, r.pend) < 0 THEN 0
+              ELSE date_diff('day', r.policy_period_effective_date, r.pend) END AS d,
+         date_diff('day', greatest(c.b, r.policy_period_effective_date), least(c.e, r.pend)) AS e0,
+         CASE WHEN r.policy_period_bound_date >= c.b AND r.policy_period_bound_date < c.e THEN 1.0 ELSE 0.0 END AS w
+  FROM rows r CROSS JOIN cal c
+), y AS (
+  SELECT *, CASE WHEN e0 = 0 AND d = 1 THEN 1 WHEN e0 < 0 THEN 0 ELSE e0 END AS ed FROM x
+), z AS (
+  SELECT *, coalesce(CASE WHEN d = 0 THEN 0.0 ELSE ed / d END, 0.0) AS er FROM y
+), k AS (
+  SELECT *, sum(w) OVER (PARTITION BY policy_period_id) AS pw, sum(er) OVER (PARTITION BY policy_period_id) AS pe
+  FROM z
+), t AS (
+  SELECT policy_period_id,
+         (arg_max({'c': policy_period_cancellation_date}, [epoch_us(update_time), invoice_id]).c IS NOT NULL)
+           OR bool_or(coalesce(is_cancellation, false)) AS cancelled
+  FROM invoices GROUP BY policy_period_id
+), kept AS (
+  SELECT k.policy_period_id, b AS month,
+         CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END AS we,
+         CASE WHEN pe = 0 THEN (CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END) ELSE er / pe END AS ee
+  FROM k WHERE (ed > 0 AND d > 0) OR w > 0
+)
+SELECT kept.policy_period_id, month, sum(we) AS written_exposure,
+       sum(CASE WHEN t.cancelled THEN 0.0 ELSE we END) AS net_written_exposure, sum(ee) AS earned_exposure
+FROM kept JOIN t ON kept.policy_period_id = t.policy_period_id
+GROUP BY 1, 2
+"""
