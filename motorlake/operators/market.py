@@ -28,6 +28,15 @@ REQUEST_FIELDS = ("requested_cover", "birth_year", "licence_year", "crm_pct", "p
                   "vh_make", "vh_age_years", "postcode_dept", "median_price", "request_date")
 
 
+def distinct_offers(offers: DataFrame) -> DataFrame:
+    """Offers with repeated rows collapsed.
+
+    Offers sharing (``request_id``, ``rank_shown``) are copies, so the key
+    alone de-duplicates while the scan reads only the columns a report uses.
+    """
+    return offers.dropDuplicates(["request_id", "rank_shown"])
+
+
 def segment_expr(reference_year: int = REFERENCE_YEAR) -> Column:
     """Marketing segment: first matching rule; all need ``crm_pct <= 100``; null otherwise."""
     crm_ok = F.col("crm_pct") <= 100
@@ -45,7 +54,7 @@ def request_facts(offers: DataFrame, benchmark: tuple[str, ...] = BENCHMARK_INSU
     Request fields repeat on every offer (some copies have nulls), so the
     non-null value is kept.  Repeated identical offers count once.
     """
-    o = offers.distinct()
+    o = distinct_offers(offers)
     bench = label("insurer").isin(*benchmark)
     rank = F.col("rank_shown")
     # Lowest rank first; at equal rank a priced copy wins over an unpriced one.
@@ -185,7 +194,7 @@ def offer_quantiles(offers: DataFrame, facts: DataFrame, accuracy: int = 10000)
     rank error is at most ``n / accuracy``.
     """
     seg = facts.select("request_id", "segment")
-    o = offers.distinct().where(F.col("price").isNotNull()).drop("requested_cover").join(
+    o = distinct_offers(offers).where(F.col("price").isNotNull()).drop("requested_cover").join(
         facts.select("request_id", "requested_cover"), "request_id").join(seg, "request_id")
     probs = [i / 10 for i in range(1, 10)]
     g = o.groupBy("requested_cover", "segment").agg(
