@@ -25,8 +25,8 @@ from motorlake.operators import matching as K
 from motorlake.operators import quotes as Q
 from motorlake.plans import documents as PD
 from motorlake.plans import funnel as PF
-from motorlake.sources.sinks import work_dir, write_csv, write_parquet, write_partitioned
-from motorlake.sources.tables import SCHEMAS, read_table
+from motorlake.sources.sinks import CSV_OPTIONS, work_dir, write_csv, write_parquet, write_partitioned
+from motorlake.sources.tables import SCHEMAS, read_csv, read_table
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
@@ -78,7 +78,7 @@ def fraud_screening_job(spark: SparkSession, data_dir: str, out_dir: str | None
                   os.path.join(out, "no_policy"))
     flagged = C.fraud_flags(C.fraud_candidates(attached, C.submission_watchlist(quotes)))
     write_csv(flagged, os.path.join(out, "flagged"))
-    return spark.read.schema(flagged.schema).option("header", True).csv(os.path.join(out, "flagged"))
+    return read_csv(spark, os.path.join(out, "flagged"), flagged.schema)
 
 
 def document_compliance_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,7 +86,7 @@ def document_compliance_job(spark: SparkSession, data_dir: str, out_dir: str | N
     out = job_dir(spark, "document_compliance", data_dir, out_dir)
     status = PD.document_status(spark, data_dir)
     write_csv(status, os.path.join(out, "documents"))
-    return spark.read.schema(status.schema).option("header", True).csv(os.path.join(out, "documents"))
+    return read_csv(spark, os.path.join(out, "documents"), status.schema)
 
 
 def daily_underwriting_funnel_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -102,7 +102,7 @@ def daily_underwriting_funnel_job(spark: SparkSession, data_dir: str, out_dir: s
     rows = PF.scorecard_rows(quotes, read_table(spark, data_dir, "vehicle_catalog"), d, True)
     card = FN.rule_scorecard(rows, pending=True)
     write_partitioned(card, os.path.join(out, "scorecard"), "channel")
-    return (spark.read.option("header", True).schema(
+    return (spark.read.options(**CSV_OPTIONS).schema(
         "rule_group string, label string, bucket string, quotes long, weighted_quotes double, "
         "weighted_views double, weighted_leads double, sales long, pending double, channel string")
         .csv(os.path.join(out, "scorecard"))
@@ -121,7 +121,7 @@ def market_matching_job(spark: SparkSession, data_dir: str, out_dir: str | None
     pos = M.positions(facts, read_table(spark, data_dir, "carrier_tariffs"))
     imputed = K.neighbour_means(nn, pos, M.benchmark_gap(pos, ("priced",)))
     write_csv(imputed, os.path.join(out, "imputed_quotes"))
-    return spark.read.schema(imputed.schema).option("header", True).csv(os.path.join(out, "imputed_quotes"))
+    return read_csv(spark, os.path.join(out, "imputed_quotes"), imputed.schema)
 
 
 def two_date_rows(quotes: DataFrame, dates: tuple = FN.COMPARE_DATES) -> DataFrame:
@@ -181,7 +181,7 @@ def market_position_job(spark: SparkSession, data_dir: str, out_dir: str | None
                       read_table(spark, data_dir, "carrier_tariffs"))
     result = M.market_position(pos)
     write_csv(result, os.path.join(out, "positions"))
-    return spark.read.schema(result.schema).option("header", True).csv(os.path.join(out, "positions"))
+    return read_csv(spark, os.path.join(out, "positions"), result.schema)
 
 
 HISTORY_LISTS = {
@@ -255,7 +255,7 @@ def export_modelling_extract(spark: SparkSession, data_dir: str, out_dir: str |
     out = job_dir(spark, "modelling_extract", data_dir, out_dir)
     ext = Q.modelling_extract(read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "vehicle_catalog"))
     write_csv(ext, os.path.join(out, "extract"))
-    return spark.read.schema(ext.schema).option("header", True).csv(os.path.join(out, "extract"))
+    return read_csv(spark, os.path.join(out, "extract"), ext.schema)
 
 
 def export_market_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -263,7 +263,7 @@ def export_market_extract(spark: SparkSession, data_dir: str, out_dir: str | Non
     out = job_dir(spark, "market_extract", data_dir, out_dir)
     result = market_extract(spark, data_dir)
     write_csv(result, os.path.join(out, "extract"))
-    return spark.read.schema(result.schema).option("header", True).csv(os.path.join(out, "extract"))
+    return read_csv(spark, os.path.join(out, "extract"), result.schema)
 
 
 def market_extract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Timestamps keep their microseconds in CSV text (the default format drops them).
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+CSV_OPTIONS = {"header": "true", "timestampFormat": TIMESTAMP_TEXT, "timestampNTZFormat": TIMESTAMP_TEXT}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a CSV folder with a header row, replacing earlier output."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "csv") -> None:
@@ -62,6 +67,6 @@ def write_partitioned(df: DataFrame, path: str, by: str, fmt: str = "csv") -> No
     """
     writer = df.repartition(by).write.mode("overwrite").partitionBy(by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)

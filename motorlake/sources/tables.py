@@ -113,5 +113,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",") -> DataFrame:
     """Read a CSV export with a header row, ``,`` or ``;`` separated, with a declared schema."""
-    return (spark.read.option("header", True).option("sep", sep)
+    from motorlake.sources.sinks import CSV_OPTIONS
+
+    return (spark.read.options(**CSV_OPTIONS).option("sep", sep)
             .option("mode", "PERMISSIVE").schema(schema).csv(path))
+
+
+def read_files_by_key(spark: SparkSession, paths: dict[str, str], schema: T.StructType, key: str = "cover",
+                      sep: str = ",") -> DataFrame:
+    """Read one CSV file (or folder) per key value in one scan, tagging each row with its key.
+
+    The key comes from each row's source file (``_metadata.file_path``), so
+    the files are read together, in parallel, rather than one by one.
+    """
+    from pyspark.sql import functions as F
+
+    from motorlake.sources.sinks import CSV_OPTIONS
+
+    df = (spark.read.options(**CSV_OPTIONS).option("sep", sep).schema(schema)
+               .csv(list(paths.values())).select("*", F.col("_metadata.file_path").alias("_file")))
+    expr = None
+    for k, p in paths.items():
+        prefix = "file:" + os.path.abspath(p) if not p.startswith(("file:", "hdfs:", "s3", "gs:", "abfs")) else p
+        cond = (F.col("_file") == prefix) | F.col("_file").startswith(prefix.rstrip("/") + "/")
+        expr = F.when(cond, F.lit(k)) if expr is None else expr.when(cond, F.lit(k))
+    return df.withColumn(key, expr).drop("_file")
