@@ -19,7 +19,10 @@ def test_tariff_files_per_cover_round_trip(spark, sf_dir):
         write_csv(t.where(F.col("cover") == cover).drop("cover"), paths[cover])
     schema = type(CARRIER_TARIFFS)([f for f in CARRIER_TARIFFS.fields if f.name != "cover"])
     back = read_files_by_key(spark, paths, schema, key="cover")
-    assert_same(back.select(t.columns), t.where(F.col("cover").isin("TP", "TPF", "CMP")).toPandas())
+    # CSV text cannot tell an empty message from a missing one; both come back null.
+    want = t.where(F.col("cover").isin("TP", "TPF", "CMP")).withColumn(
+        "message", F.when(F.col("message") != "", F.col("message")))
+    assert_same(back.select(t.columns), want.toPandas())
 
 
 def test_semicolon_csv(spark, sf_dir):
