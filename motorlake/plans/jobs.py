@@ -26,7 +26,7 @@ from motorlake.operators import quotes as Q
 from motorlake.plans import documents as PD
 from motorlake.plans import funnel as PF
 from motorlake.sources.sinks import CSV_OPTIONS, work_dir, write_csv, write_parquet, write_partitioned
-from motorlake.sources.tables import SCHEMAS, read_csv, read_table
+from motorlake.sources.tables import SCHEMAS, read_table
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
@@ -37,6 +37,19 @@ def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None =
     return os.path.join(work_dir(spark, job, fresh=False), tag)
 
 
+def publish(spark: SparkSession, df: DataFrame, out: str, name: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``out/name`` and its CSV export ``out/name_csv``.
+
+    The CSV export (header row) is what analysts and outside tools read; the
+    returned DataFrame is the Parquet table, which keeps types and empty
+    strings exactly (CSV text cannot tell an empty string from a null).
+    """
+    write_parquet(df, os.path.join(out, name))
+    table = spark.read.parquet(os.path.join(out, name))
+    write_csv(table, os.path.join(out, f"{name}_csv"))
+    return table
+
+
 def reinsurer_statement_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             cutoff: str = "2024-06", calendar: A.Calendar = A.DEFAULT_CALENDAR) -> DataFrame:
     """Monthly reinsurer job: checked ledger, reconciliations and technical account.
@@ -77,16 +90,14 @@ def fraud_screening_job(spark: SparkSession, data_dir: str, out_dir: str | None
     write_parquet(attached.where(F.col("job_number").isNull()).withColumn("reason", F.lit("no_policy")),
                   os.path.join(out, "no_policy"))
     flagged = C.fraud_flags(C.fraud_candidates(attached, C.submission_watchlist(quotes)))
-    write_csv(flagged, os.path.join(out, "flagged"))
-    return read_csv(spark, os.path.join(out, "flagged"), flagged.schema)
+    return publish(spark, flagged, out, "flagged")
 
 
 def document_compliance_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Document compliance: per-document status written as CSV."""
     out = job_dir(spark, "document_compliance", data_dir, out_dir)
     status = PD.document_status(spark, data_dir)
-    write_csv(status, os.path.join(out, "documents"))
-    return read_csv(spark, os.path.join(out, "documents"), status.schema)
+    return publish(spark, status, out, "documents")
 
 
 def daily_underwriting_funnel_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -120,8 +131,7 @@ def market_matching_job(spark: SparkSession, data_dir: str, out_dir: str | None
     nn = spark.read.parquet(os.path.join(out, "neighbours"))
     pos = M.positions(facts, read_table(spark, data_dir, "carrier_tariffs"))
     imputed = K.neighbour_means(nn, pos, M.benchmark_gap(pos, ("priced",)))
-    write_csv(imputed, os.path.join(out, "imputed_quotes"))
-    return read_csv(spark, os.path.join(out, "imputed_quotes"), imputed.schema)
+    return publish(spark, imputed, out, "imputed_quotes")
 
 
 def two_date_rows(quotes: DataFrame, dates: tuple = FN.COMPARE_DATES) -> DataFrame:
@@ -180,8 +190,7 @@ def market_position_job(spark: SparkSession, data_dir: str, out_dir: str | None
     pos = M.positions(M.request_facts(read_table(spark, data_dir, "market_offers")),
                       read_table(spark, data_dir, "carrier_tariffs"))
     result = M.market_position(pos)
-    write_csv(result, os.path.join(out, "positions"))
-    return read_csv(spark, os.path.join(out, "positions"), result.schema)
+    return publish(spark, result, out, "positions")
 
 
 HISTORY_LISTS = {
@@ -254,16 +263,14 @@ def export_modelling_extract(spark: SparkSession, data_dir: str, out_dir: str |
     """Modelling extract written as CSV for the external pricing-model tool."""
     out = job_dir(spark, "modelling_extract", data_dir, out_dir)
     ext = Q.modelling_extract(read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "vehicle_catalog"))
-    write_csv(ext, os.path.join(out, "extract"))
-    return read_csv(spark, os.path.join(out, "extract"), ext.schema)
+    return publish(spark, ext, out, "extract")
 
 
 def export_market_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Request positions with their first three principal components, written as CSV."""
     out = job_dir(spark, "market_extract", data_dir, out_dir)
     result = market_extract(spark, data_dir)
-    write_csv(result, os.path.join(out, "extract"))
-    return read_csv(spark, os.path.join(out, "extract"), result.schema)
+    return publish(spark, result, out, "extract")
 
 
 def market_extract(spark: SparkSession, data_dir: str) -> DataFrame:
