@@ -348,7 +348,7 @@ def multi_policy_accounts(quotes: DataFrame) -> DataFrame:
     return b.join(per, "account_id").select("account_id", "job_number", "policy_number", "bound_in_account")
 
 
-def test_share_expr(key: str | Column, share: float = 0.2) -> Column:
+def holdout_label(key: str | Column, share: float = 0.2) -> Column:
     """Deterministic train/test label from the key alone (xxhash64 bucket of 10,000)."""
     k = F.col(key) if isinstance(key, str) else key
     bucket = F.pmod(F.xxhash64(k), F.lit(10000))
@@ -362,12 +362,13 @@ def modelling_extract(quotes: DataFrame, catalog: DataFrame, launch: _dt.date =
     return j.select(
         "job_number",
         F.floor(F.datediff(F.col("quote_date"), F.lit(launch)) / 7).cast("int").alias("week_since_launch"),
-        test_share_expr("job_number", test_share).alias("sample"),
+        holdout_label("job_number", test_share).alias("sample"),
         "driver_age", "vehicle_age", "prior_claims", "weight_power_ratio",
     )
 
 
-def quality_rule_columns(catalog_codes: DataFrame | None = None) -> dict[str, Column]:
+def quality_rule_columns() -> dict[str, Column]:
+    """Basic validity rules over a quote row joined to the known vehicle codes (``_known``)."""
     qd = quote_date()
     pc = F.trim("postcode")
     return {

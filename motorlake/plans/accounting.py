@@ -8,7 +8,6 @@ calendar (2023-01 to 2026-12) and cut-off (2024-06).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motorlake.operators import accounting as acc
 from motorlake.sources.tables import read_table

@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from motorlake.functions.columns import parse_date
 from motorlake.operators import funnel as FN
