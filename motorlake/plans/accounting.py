@@ -245,3 +245,60 @@ FROM grid g
 LEFT JOIN upto u ON g.month = u.month AND g.segment IS NOT DISTINCT FROM u.segment
 LEFT JOIN reserve r ON g.segment IS NOT DISTINCT FROM r.segment
 """
+
+PREMIUM_SNAPSHOT_SQL = """
+WITH cal AS (
+  SELECT CAST(m AS DATE) AS b, CAST(m + INTERVAL 1 MONTH AS DATE) AS e
+  FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(m)
+), rows AS (
+  SELECT *, coalesce(policy_period_cancellation_date, policy_period_expiration_date) - 1 AS pend FROM invoices
+), x AS (
+  SELECT r.policy_number, r.invoice_number, r.policy_period_id, r.premium_ht_to_insurer AS p, c.b,
+         r.policy_period_bound_date AS bound, r.is_cancellation AS flag,
+         CASE WHEN date_diff('day', r.policy_period_effective_date, r.pend) = 0 THEN 1
+              WHEN date_diff('day', r.policy_period_effective_date, r.pend) < 0 THEN 0
+              ELSE date_diff('day', r.policy_period_effective_date, r.pend) END AS d,
+         date_diff('day', greatest(c.b, r.policy_period_effective_date), least(c.e, r.pend)) AS e0,
+         CASE WHEN r.policy_period_bound_date >= c.b AND r.policy_period_bound_date < c.e THEN 1.0 ELSE 0.0 END AS w
+  FROM rows r CROSS JOIN cal c
+), y AS (
+  SELECT *, CASE WHEN e0 = 0 AND d = 1 THEN 1 WHEN e0 < 0 THEN 0 ELSE e0 END AS ed FROM x
+), z AS (
+  SELECT *, coalesce(CASE WHEN d = 0 THEN 0.0 ELSE ed / d END, 0.0) AS er FROM y
+), n AS (
+  SELECT *, sum(w) OVER (PARTITION BY policy_number, invoice_number) AS sw,
+            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se,
+            sum(w) OVER (PARTITION BY policy_period_id) AS pw,
+            sum(er) OVER (PARTITION BY policy_period_id) AS pe
+  FROM z
+), t AS (
+  SELECT policy_period_id,
+         (arg_max({'c': policy_period_cancellation_date}, [epoch_us(update_time), invoice_id]).c IS NOT NULL)
+           OR bool_or(coalesce(is_cancellation, false)) AS cancelled
+  FROM invoices GROUP BY policy_period_id
+), seg AS (
+  SELECT policy_number, reinsurer_segment AS s FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) rn
+    FROM quotes WHERE policy_number IS NOT NULL) WHERE rn = 1
+), led AS (
+  SELECT n.policy_number, n.b AS month, seg.s AS segment,
+         p * CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wp,
+         p * CASE WHEN se = 0 THEN (CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END) ELSE er / se END AS ep,
+         CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END AS we,
+         CASE WHEN pe = 0 THEN (CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END) ELSE er / pe END AS ee,
+         t.cancelled, n.p, n.bound, n.flag
+  FROM n JOIN t ON n.policy_period_id = t.policy_period_id
+  LEFT JOIN seg ON n.policy_number = seg.policy_number
+  WHERE (ed > 0 AND d > 0) OR w > 0
+)
+SELECT segment AS reinsurer_segment,
+       coalesce(sum(wp) FILTER (WHERE month = DATE '2024-06-01'), 0.0) AS written_premium,
+       coalesce(sum(ep) FILTER (WHERE month = DATE '2024-06-01'), 0.0) AS earned_premium,
+       coalesce(sum(ep) FILTER (WHERE month > DATE '2024-06-01' AND bound <= DATE '2024-06-30'), 0.0) AS reserve,
+       coalesce(sum(CASE WHEN p IS NULL OR p = 0 THEN 0.0 ELSE we END) FILTER (WHERE month = DATE '2024-06-01'), 0.0)
+         AS written_exposure,
+       coalesce(sum(CASE WHEN p IS NULL OR p = 0 OR coalesce(flag, false) THEN 0.0 ELSE we END)
+                FILTER (WHERE month = DATE '2024-06-01'), 0.0) AS net_written_exposure,
+       coalesce(sum(ee) FILTER (WHERE month = DATE '2024-06-01'), 0.0) AS earned_exposure
+FROM led GROUP BY 1
+"""
