@@ -120,3 +120,19 @@ SELECT g.month, g.reinsurer_segment,
 FROM grid g LEFT JOIN c ON g.month = c.month AND g.reinsurer_segment IS NOT DISTINCT FROM c.reinsurer_segment
 GROUP BY 1, 2
 """
+
+SUBMISSION_WATCHLIST_SQL = """
+WITH q AS (
+  SELECT *, CASE WHEN md_birthdate IS NOT NULL AND vh_make IS NOT NULL AND vh_model IS NOT NULL AND postcode IS NOT NULL
+     THEN strftime(md_birthdate, '%Y-%m-%d') || '|' || upper(trim(vh_make)) || '|' || upper(trim(vh_model)) || '|'
+          || CASE WHEN length(trim(postcode)) < 5 THEN lpad(trim(postcode), 5, '0') ELSE trim(postcode) END
+     ELSE 'Q|' || job_number END AS prospect_id
+  FROM quotes
+), b AS (
+  SELECT policy_number, prospect_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) rn
+    FROM q WHERE lower(trim(period_status)) = 'bound' AND policy_number IS NOT NULL) WHERE rn = 1
+)
+SELECT b.policy_number, b.prospect_id, (SELECT count(*) FROM q WHERE q.prospect_id = b.prospect_id) AS submission_count
+FROM b
+"""

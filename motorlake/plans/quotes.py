@@ -134,3 +134,22 @@ def prospect_identity_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     from motorlake.operators.identity import prospect_identity_graph as graph
 
     return graph(_q(spark, data_dir))
+
+_PROSPECT_KEY_SQL = """
+CASE WHEN md_birthdate IS NOT NULL AND vh_make IS NOT NULL AND vh_model IS NOT NULL AND postcode IS NOT NULL
+     THEN strftime(md_birthdate, '%Y-%m-%d') || '|' || upper(trim(vh_make)) || '|' || upper(trim(vh_model)) || '|'
+          || CASE WHEN length(trim(postcode)) < 5 THEN lpad(trim(postcode), 5, '0') ELSE trim(postcode) END
+     ELSE 'Q|' || job_number END
+"""
+
+LINK_PROSPECTS_SQL = """
+WITH q AS (
+  SELECT job_number, """ + _PROSPECT_KEY_SQL + """ AS prospect_id,
+         NOT (coalesce(is_from_aggregator, false) AND NOT coalesce(ph_first_name IS NOT NULL
+              AND NOT contains(lower(ph_first_name), 'anonymous'), false)) AS named
+  FROM quotes
+)
+SELECT job_number, prospect_id, bool_or(named) OVER (PARTITION BY prospect_id) AS prospect_has_named,
+       count(*) OVER (PARTITION BY prospect_id) AS prospect_quotes
+FROM q
+"""
