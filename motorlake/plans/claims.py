@@ -136,3 +136,38 @@ WITH q AS (
 SELECT b.policy_number, b.prospect_id, (SELECT count(*) FROM q WHERE q.prospect_id = b.prospect_id) AS submission_count
 FROM b
 """
+
+FRAUD_FLAGS_SQL = """
+WITH q AS (
+  SELECT *, CASE WHEN md_birthdate IS NOT NULL AND vh_make IS NOT NULL AND vh_model IS NOT NULL AND postcode IS NOT NULL
+     THEN strftime(md_birthdate, '%Y-%m-%d') || '|' || upper(trim(vh_make)) || '|' || upper(trim(vh_model)) || '|'
+          || CASE WHEN length(trim(postcode)) < 5 THEN lpad(trim(postcode), 5, '0') ELSE trim(postcode) END
+     ELSE 'Q|' || job_number END AS prospect_id
+  FROM quotes
+), wl AS (
+  SELECT policy_number, (SELECT count(*) FROM q q2 WHERE q2.prospect_id = b.prospect_id) AS n FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) rn
+    FROM q WHERE lower(trim(period_status)) = 'bound' AND policy_number IS NOT NULL) b WHERE rn = 1
+), p AS (
+  SELECT policy_number, period_start FROM (
+    SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) rn
+    FROM quotes WHERE policy_number IS NOT NULL) WHERE rn = 1
+), c AS (
+  SELECT d.claim_id, d.policy_name, coalesce(d.claim_date, d.date_opened) AS claim_date, d.date_opened,
+         upper(trim(d.status)) AS st, upper(trim(d.accident_type)) AS acc_type, p.period_start, wl.n
+  FROM (SELECT DISTINCT * FROM claims) d LEFT JOIN p ON d.policy_name = p.policy_number
+  LEFT JOIN wl ON d.policy_name = wl.policy_number
+), f AS (
+  SELECT claim_id, policy_name, claim_date,
+         coalesce(date_diff('day', period_start, claim_date) < 5, false) AS early,
+         coalesce(date_diff('day', claim_date, date_opened) > 10, false) AS late_report,
+         coalesce(acc_type IN ('DÉLIT DE FUITE', 'COLLISION ANIMAL SAUVAGE'), false) AS no_third_party,
+         coalesce(n > 10, false) AS many_quotes, st
+  FROM c
+)
+SELECT claim_id, policy_name, claim_date, early, late_report, no_third_party, many_quotes,
+       concat_ws(', ', CASE WHEN early THEN 'early' END, CASE WHEN late_report THEN 'late_report' END,
+                 CASE WHEN no_third_party THEN 'no_third_party' END, CASE WHEN many_quotes THEN 'many_quotes' END)
+         AS reasons
+FROM f WHERE st = 'OUVERT' AND (early OR late_report OR no_third_party OR many_quotes)
+"""

@@ -150,3 +150,39 @@ SELECT CAST(date_trunc('week', coalesce(bind_date, CAST(submission_created_at AS
        count(*) FILTER (WHERE reinsurer_segment IS NULL) AS no_segment
 FROM quotes WHERE lower(trim(period_status)) = 'bound' GROUP BY 1
 """
+
+ATTRIBUTE_CONVERSION_SQL = """
+WITH q AS (SELECT *, CAST(submission_created_at AS DATE) AS qd FROM quotes),
+f AS (SELECT account_id, job_number, qd FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+        ORDER BY submission_created_at, job_number) rn FROM q) WHERE rn = 1),
+l AS (SELECT account_id, job_number, qd FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+        ORDER BY submission_created_at DESC, job_number DESC) rn FROM q) WHERE rn = 1),
+s AS (SELECT account_id, bind_date FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+        ORDER BY submission_created_at, job_number) rn FROM q WHERE lower(trim(period_status)) = 'bound') WHERE rn = 1),
+t AS (SELECT 'first' AS touch, * FROM f UNION ALL SELECT 'last', * FROM l)
+SELECT t.account_id, t.touch, t.job_number, s.account_id IS NOT NULL AS sold,
+       CAST(date_diff('day', t.qd, s.bind_date) AS INTEGER) AS delay_days,
+       coalesce(date_diff('day', t.qd, s.bind_date) = 0, false) AS sold_0d,
+       coalesce(date_diff('day', t.qd, s.bind_date) <= 3, false) AS sold_3d
+FROM t LEFT JOIN s ON t.account_id = s.account_id
+"""
+
+PROSPECT_SUMMARY_SQL = """
+WITH q AS (
+  SELECT *, CASE WHEN md_birthdate IS NOT NULL AND vh_make IS NOT NULL AND vh_model IS NOT NULL AND postcode IS NOT NULL
+     THEN strftime(md_birthdate, '%Y-%m-%d') || '|' || upper(trim(vh_make)) || '|' || upper(trim(vh_model)) || '|'
+          || CASE WHEN length(trim(postcode)) < 5 THEN lpad(trim(postcode), 5, '0') ELSE trim(postcode) END
+     ELSE 'Q|' || job_number END AS prospect_id,
+     coalesce(is_from_aggregator, false) AND coalesce(ph_first_name IS NOT NULL
+       AND NOT contains(lower(ph_first_name), 'anonymous'), false) AS lead
+  FROM quotes
+)
+SELECT prospect_id, bool_or(carrier_quote_id IS NOT NULL) AS any_called, bool_or(coalesce(has_formulas, false)) AS any_viewed,
+       bool_or(coalesce(lower(trim(period_status)) = 'bound', false)) AS any_bound,
+       bool_or(coalesce(is_from_aggregator, false) AND NOT lead) AS any_anonymous,
+       bool_or(coalesce(date_diff('day', CAST(submission_created_at AS DATE), vh_purchase_date) > 5, false))
+         AS any_not_yet_bought,
+       count(*) AS quote_count, min(CAST(submission_created_at AS DATE)) AS first_date,
+       max(CAST(submission_created_at AS DATE)) AS last_date
+FROM q GROUP BY prospect_id
+"""
