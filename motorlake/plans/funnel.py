@@ -186,3 +186,48 @@ SELECT prospect_id, bool_or(carrier_quote_id IS NOT NULL) AS any_called, bool_or
        max(CAST(submission_created_at AS DATE)) AS last_date
 FROM q GROUP BY prospect_id
 """
+
+_TWO_DATE_CELLS_SQL = """
+WITH q AS (
+  SELECT CAST(submission_created_at AS DATE) AS report_date,
+         CASE WHEN date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 >= 50.999 THEN '51+'
+              WHEN date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 >= 30.999 THEN '31-50'
+              WHEN date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 >= 21.999 THEN '22-30'
+              WHEN date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 >= 17.999 THEN '18-21'
+         END AS dim_value,
+         coalesce(has_formulas, false) AS viewed, bind_date IS NOT NULL AS sold
+  FROM quotes
+  WHERE CAST(submission_created_at AS DATE) IN (DATE '2024-06-23', DATE '2024-06-30')
+    AND (NOT coalesce(is_from_aggregator, false) OR coalesce(utm_campaign = 'cmp_compare_main', false))
+), cells AS (
+  SELECT report_date, dim_value, count(*) AS quotes, count(*) FILTER (WHERE viewed) AS viewed,
+         count(*) FILTER (WHERE sold) AS sold
+  FROM q GROUP BY 1, 2
+)
+"""
+
+COMPARE_CONVERSION_SQL = _TWO_DATE_CELLS_SQL + """, rows AS (
+  SELECT report_date, dim_value, false AS is_total, quotes, viewed, sold FROM cells
+  UNION ALL
+  SELECT report_date, NULL, true, sum(quotes), sum(viewed), sum(sold) FROM cells WHERE dim_value IS NOT NULL GROUP BY 1
+)
+SELECT report_date, dim_value, is_total, CAST(quotes AS BIGINT) AS quotes, CAST(viewed AS BIGINT) AS viewed,
+       CAST(sold AS BIGINT) AS sold,
+       CAST(round_even(100.0 * viewed / quotes, 0) AS BIGINT) AS footprint,
+       CAST(CASE WHEN viewed = 0 THEN NULL ELSE round_even(100.0 * sold / viewed, 0) END AS BIGINT) AS conversion
+FROM rows
+"""
+
+COMPARE_MIX_SQL = _TWO_DATE_CELLS_SQL + """, nn AS (
+  SELECT *, sum(quotes) OVER (PARTITION BY report_date) AS tq, sum(viewed) OVER (PARTITION BY report_date) AS tv,
+         sum(sold) OVER (PARTITION BY report_date) AS ts
+  FROM cells WHERE dim_value IS NOT NULL
+)
+SELECT report_date, dim_value, false AS is_total,
+       CAST(CASE WHEN tq = 0 THEN 0 ELSE round_even(100.0 * quotes / tq, 0) END AS BIGINT) AS quote_share,
+       CAST(CASE WHEN tv = 0 THEN 0 ELSE round_even(100.0 * viewed / tv, 0) END AS BIGINT) AS view_share,
+       CAST(CASE WHEN ts = 0 THEN 0 ELSE round_even(100.0 * sold / ts, 0) END AS BIGINT) AS sale_share
+FROM nn
+UNION ALL
+SELECT DISTINCT report_date, NULL, true, 100, 100, 100 FROM cells
+"""
