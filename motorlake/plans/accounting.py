@@ -302,3 +302,11 @@ SELECT segment AS reinsurer_segment,
        coalesce(sum(ee) FILTER (WHERE month = DATE '2024-06-01'), 0.0) AS earned_exposure
 FROM led GROUP BY 1
 """
+
+RECONCILE_INVOICES_SQL = """
+SELECT policy_number, invoice_number, sum(written_premium) AS written_premium,
+       sum(earned_premium) AS earned_premium, sum(written_premium) - sum(earned_premium) AS gap
+FROM (""" + ALLOCATE_PREMIUM_SQL + """) a
+GROUP BY 1, 2
+HAVING abs(sum(written_premium) - sum(earned_premium)) > 0.01
+"""

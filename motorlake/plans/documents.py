@@ -92,3 +92,9 @@ SELECT document_id, policy_number, document_type, issued,
          AS pending_in_policy
 FROM f
 """
+
+CANCELLATION_DEADLINE_SQL = """
+SELECT document_id, period_start, CAST(period_start + INTERVAL 55 DAY AS DATE) AS deadline,
+       CAST(date_diff('day', DATE '2024-06-30', CAST(period_start + INTERVAL 55 DAY AS DATE)) AS INTEGER) AS days_left
+FROM policy_documents
+"""
