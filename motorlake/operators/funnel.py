@@ -275,17 +275,16 @@ def rule_waterfall(flagged: DataFrame, dates: tuple = COMPARE_DATES) -> DataFram
     """Quotes left per (date, profile) as ordered rules eliminate them at their first true rule."""
     ds = [parse_date(d) for d in dates]
     q = with_quote_date(flagged).where(F.col("quote_date").isin(*ds))
-    parts = []
+    # One pass: the step of each quote's first failed rule, by its profile's rule order.
+    step = None
     for profile, rules in WATERFALL_RULES.items():
         first = F.lit(len(rules) + 1)
         for i in range(len(rules), 0, -1):
             first = F.when(flag(rules[i - 1]), F.lit(i)).otherwise(first)
-        parts.append(q.where(F.col("policy_risk_profile") == profile)
-                      .select(F.col("quote_date").alias("report_date"), F.lit(profile).alias("profile"),
-                              first.alias("step")))
-    allq = parts[0]
-    for p in parts[1:]:
-        allq = allq.unionByName(p)
+        cond = F.col("policy_risk_profile") == profile
+        step = F.when(cond, first) if step is None else step.when(cond, first)
+    allq = q.where(F.col("policy_risk_profile").isin(*WATERFALL_RULES)).select(
+        F.col("quote_date").alias("report_date"), F.col("policy_risk_profile").alias("profile"), step.alias("step"))
     counts = allq.groupBy("report_date", "profile", "step").agg(F.count(F.lit(1)).alias("n"))
     spark = flagged.sparkSession
     grid = spark.createDataFrame(
