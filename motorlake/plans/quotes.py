@@ -153,3 +153,44 @@ SELECT job_number, prospect_id, bool_or(named) OVER (PARTITION BY prospect_id) A
        count(*) OVER (PARTITION BY prospect_id) AS prospect_quotes
 FROM q
 """
+
+UNDERWRITING_FLAGS_SQL = """
+WITH v AS (
+  SELECT sra_code,
+         TRY_CAST(replace(regexp_replace(dry_weight_kg, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS w,
+         TRY_CAST(replace(regexp_replace(max_power_din_hp, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS p,
+         TRY_CAST(replace(regexp_replace(top_speed_kmh, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS speed
+  FROM vehicle_catalog
+), q AS (
+  SELECT q.*, date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 AS age,
+         date_diff('day', vh_circulation_date, CAST(submission_created_at AS DATE)) / 365.2425 AS vage,
+         v.speed, CASE WHEN v.p = 0 THEN NULL ELSE v.w / v.p END AS ratio,
+         CASE WHEN length(trim(postcode)) < 5 THEN lpad(trim(postcode), 5, '0') ELSE trim(postcode) END AS pc
+  FROM quotes q LEFT JOIN v ON trim(q.vh_sra_code) = v.sra_code
+), f AS (
+  SELECT job_number,
+    coalesce(md_crm_coefficient > 1, false) AS crm_above_1,
+    coalesce(age < 18, false) AS age_under_18,
+    coalesce(age < 21, false) AS age_under_21,
+    coalesce(vage > 30, false) AS vehicle_over_30,
+    coalesce(speed > 235, false) AS speed_over_235,
+    coalesce(starts_with(pc, '13') OR starts_with(pc, '93') OR pc = '98000', false) AS excluded_area,
+    coalesce(upper(trim(md_license_country)) NOT IN ('AT', 'BE', 'BG', 'HR', 'CY', 'CZ', 'DK', 'EE', 'FI', 'FR',
+      'DE', 'GR', 'EL', 'HU', 'IE', 'IT', 'LV', 'LT', 'LU', 'MT', 'NL', 'PL', 'PT', 'RO', 'SK', 'SI', 'ES', 'SE'),
+      false) AS non_eu_licence,
+    coalesce(lower(trim(vh_usage)) = 'delivery_round', false) AS delivery_use,
+    coalesce(len(previous_terminations), 0) > 0 AS prior_termination,
+    coalesce(len(list_filter(previous_terminations, lambda t: lower(trim(t.reason)) = 'non_payment')) > 0, false)
+      AS non_payment,
+    coalesce((ratio < 8.5 AND age >= 18 AND age < 25) OR (ratio < 7.5 AND age >= 25 AND age < 30), false)
+      AS low_power_ratio,
+    coalesce(len(previous_claims), 0) > 2 AS more_than_2_claims,
+    coalesce(len(list_filter(previous_license_sanctions, lambda s: lower(trim(s.cause)) = 'alcohol')) > 0, false)
+      AS alcohol
+  FROM q
+)
+SELECT *, crm_above_1 OR age_under_18 OR age_under_21 OR vehicle_over_30 OR speed_over_235 OR excluded_area
+          OR non_eu_licence OR delivery_use OR prior_termination OR non_payment OR low_power_ratio
+          OR more_than_2_claims OR alcohol AS any_rule
+FROM f
+"""
