@@ -194,3 +194,36 @@ SELECT *, crm_above_1 OR age_under_18 OR age_under_21 OR vehicle_over_30 OR spee
           OR more_than_2_claims OR alcohol AS any_rule
 FROM f
 """
+
+VEHICLE_FEATURES_SQL = """
+SELECT sra_code, vehicle_class, vehicle_group, w AS weight_kg, p AS power_hp, speed AS top_speed_kmh,
+       CASE WHEN p = 0 THEN NULL ELSE w / p END AS weight_power_ratio
+FROM (SELECT *, TRY_CAST(replace(regexp_replace(dry_weight_kg, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS w,
+             TRY_CAST(replace(regexp_replace(max_power_din_hp, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS p,
+             TRY_CAST(replace(regexp_replace(top_speed_kmh, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS speed
+      FROM vehicle_catalog)
+"""
+
+RISK_BANDS_SQL = """
+WITH a AS (
+  SELECT job_number, date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 AS da,
+         date_diff('day', vh_circulation_date, CAST(submission_created_at AS DATE)) / 365.2425 AS va,
+         date_diff('day', md_license_date, CAST(submission_created_at AS DATE)) / 365.2425 AS la,
+         coalesce(len(previous_claims), 0) AS nc, md_crm_coefficient AS crm
+  FROM quotes
+)
+SELECT job_number,
+  CASE WHEN da >= 50.999 THEN '51+' WHEN da >= 30.999 THEN '31-50' WHEN da >= 21.999 THEN '22-30'
+       WHEN da >= 17.999 THEN '18-21' END AS driver_age_band,
+  CASE WHEN va >= 20.999 THEN '21+' WHEN va >= 15.999 THEN '16-20' WHEN va >= 10.999 THEN '11-15'
+       WHEN va >= 5.999 THEN '6-10' WHEN va >= 0 THEN '0-5' END AS vehicle_age_band,
+  CASE WHEN nc = 0 THEN '0' WHEN nc = 1 THEN '1' ELSE '2+' END AS claims_band,
+  CASE WHEN la >= 50.999 THEN '51+' WHEN la >= 40.999 THEN '41-50' WHEN la >= 30.999 THEN '31-40'
+       WHEN la >= 20.999 THEN '21-30' WHEN la >= 13.999 THEN '14-20' WHEN la >= 10.999 THEN '11-13'
+       WHEN la >= 5.999 THEN '6-10' WHEN la >= 3.999 THEN '4-5' WHEN la >= 1.999 THEN '2-3'
+       WHEN la >= 0 THEN '0-1' END AS licence_band,
+  CASE WHEN crm <= 0.5 THEN '<=0.5' WHEN crm <= 0.6 THEN '<=0.6' WHEN crm <= 0.7 THEN '<=0.7'
+       WHEN crm <= 0.8 THEN '<=0.8' WHEN crm <= 0.9 THEN '<=0.9' WHEN crm < 1 THEN '<1' WHEN crm = 1 THEN '=1'
+       WHEN crm > 1 THEN '>1' END AS crm_band
+FROM a
+"""
