@@ -310,3 +310,36 @@ FROM (""" + ALLOCATE_PREMIUM_SQL + """) a
 GROUP BY 1, 2
 HAVING abs(sum(written_premium) - sum(earned_premium)) > 0.01
 """
+
+RECONCILE_POLICIES_SQL = """
+WITH cal AS (
+  SELECT CAST(m AS DATE) AS b, CAST(m + INTERVAL 1 MONTH AS DATE) AS e
+  FROM range(DATE '2023-01-01', DATE '2027-01-01', INTERVAL 1 MONTH) t(m)
+), rows AS (
+  SELECT *, coalesce(policy_period_cancellation_date, policy_period_expiration_date) - 1 AS pend FROM invoices
+), x AS (
+  SELECT r.policy_number, r.invoice_number, r.policy_period_id, r.premium_ht_to_insurer AS p, c.b,
+         CASE WHEN date_diff('day', r.policy_period_effective_date, r.pend) = 0 THEN 1
+              WHEN date_diff('day', r.policy_period_effective_date, r.pend) < 0 THEN 0
+              ELSE date_diff('day', r.policy_period_effective_date, r.pend) END AS d,
+         date_diff('day', greatest(c.b, r.policy_period_effective_date), least(c.e, r.pend)) AS e0,
+         CASE WHEN r.policy_period_bound_date >= c.b AND r.policy_period_bound_date < c.e THEN 1.0 ELSE 0.0 END AS w
+  FROM rows r CROSS JOIN cal c
+), y AS (
+  SELECT *, CASE WHEN e0 = 0 AND d = 1 THEN 1 WHEN e0 < 0 THEN 0 ELSE e0 END AS ed FROM x
+), z AS (
+  SELECT *, coalesce(CASE WHEN d = 0 THEN 0.0 ELSE ed / d END, 0.0) AS er FROM y
+), n AS (
+  SELECT *, sum(w) OVER (PARTITION BY policy_number, invoice_number) AS sw,
+            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se
+  FROM z
+), k AS (
+  SELECT policy_period_id, policy_number,
+         p * CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wp,
+         p * CASE WHEN se = 0 THEN (CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END) ELSE er / se END AS ep
+  FROM n WHERE (ed > 0 AND d > 0) OR w > 0
+)
+SELECT policy_period_id, max(policy_number) AS policy_number, sum(wp) AS written_premium,
+       sum(ep) AS earned_premium
+FROM k GROUP BY 1 HAVING sum(ep) > sum(wp) + 0.1
+"""

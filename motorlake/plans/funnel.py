@@ -231,3 +231,23 @@ FROM nn
 UNION ALL
 SELECT DISTINCT report_date, NULL, true, 100, 100, 100 FROM cells
 """
+
+JOURNEY_COUNTS_SQL = """
+SELECT any_called, any_viewed, any_bound, any_anonymous, any_not_yet_bought, count(*) AS prospects
+FROM (""" + PROSPECT_SUMMARY_SQL + """) s GROUP BY ALL
+"""
+
+COHORT_CONVERSION_SQL = """
+WITH a AS (""" + ATTRIBUTE_CONVERSION_SQL + """), q AS (
+  SELECT job_number, CAST(submission_created_at AS DATE) AS quote_date, coalesce(has_formulas, false) AS viewed
+  FROM quotes
+)
+SELECT a.touch, q.quote_date, count(*) AS accounts, count(*) FILTER (WHERE q.viewed) AS viewed,
+       count(*) FILTER (WHERE q.viewed) / count(*) AS footprint,
+       CASE WHEN count(*) FILTER (WHERE q.viewed) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE a.sold_0d) / count(*) FILTER (WHERE q.viewed) END AS conversion_0d,
+       CASE WHEN count(*) FILTER (WHERE q.viewed) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE a.sold_3d) / count(*) FILTER (WHERE q.viewed) END AS conversion_3d
+FROM a JOIN q ON a.job_number = q.job_number
+GROUP BY 1, 2
+"""
