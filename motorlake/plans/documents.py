@@ -98,3 +98,24 @@ SELECT document_id, period_start, CAST(period_start + INTERVAL 55 DAY AS DATE) A
        CAST(date_diff('day', DATE '2024-06-30', CAST(period_start + INTERVAL 55 DAY AS DATE)) AS INTEGER) AS days_left
 FROM policy_documents
 """
+
+DOCUMENT_BASE_SQL = _BASE_SQL + """
+SELECT document_id, policy_number, document_type, document_status, policy_risk_profile, md_crm_coefficient,
+       sd_driver_id, issued
+FROM f
+"""
+
+DOCUMENT_VALIDATED_SQL = _BASE_SQL + """
+SELECT document_id, document_type, coalesce(validated, false) AS validated FROM f
+"""
+
+DOCUMENT_REQUIRED_SQL = _BASE_SQL + """
+SELECT document_id, document_type, required FROM f
+"""
+
+PENDING_DOCUMENTS_SQL = _BASE_SQL + """
+SELECT document_id, policy_number, required AND NOT coalesce(validated, false) AS pending,
+       count(*) FILTER (WHERE required AND NOT coalesce(validated, false)) OVER (PARTITION BY policy_number)
+         AS pending_in_policy
+FROM f
+"""
