@@ -227,3 +227,22 @@ SELECT job_number,
        WHEN crm > 1 THEN '>1' END AS crm_band
 FROM a
 """
+
+ENRICH_QUOTES_SQL = """
+WITH v AS (
+  SELECT sra_code, vehicle_class, vehicle_group,
+         TRY_CAST(replace(regexp_replace(dry_weight_kg, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS w,
+         TRY_CAST(replace(regexp_replace(max_power_din_hp, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS p,
+         TRY_CAST(replace(regexp_replace(top_speed_kmh, '\\s', '', 'g'), ',', '.') AS DOUBLE) AS speed
+  FROM vehicle_catalog
+)
+SELECT q.job_number,
+       date_diff('day', md_birthdate, CAST(submission_created_at AS DATE)) / 365.2425 AS driver_age,
+       date_diff('day', md_license_date, CAST(submission_created_at AS DATE)) / 365.2425 AS licence_years,
+       date_diff('day', vh_circulation_date, CAST(submission_created_at AS DATE)) / 365.2425 AS vehicle_age,
+       CAST(coalesce(len(previous_claims), 0) AS INTEGER) AS prior_claims,
+       CAST(coalesce(len(previous_terminations), 0) AS INTEGER) AS prior_terminations,
+       v.vehicle_class, v.vehicle_group, v.speed AS top_speed_kmh,
+       CASE WHEN v.p = 0 THEN NULL ELSE v.w / v.p END AS weight_power_ratio
+FROM quotes q LEFT JOIN v ON trim(q.vh_sra_code) = v.sra_code
+"""
