@@ -343,3 +343,16 @@ SELECT policy_period_id, max(policy_number) AS policy_number, sum(wp) AS written
        sum(ep) AS earned_premium
 FROM k GROUP BY 1 HAVING sum(ep) > sum(wp) + 0.1
 """
+
+# Monthly totals over the same row-level ledger as the statement's reference SQL.
+MONTHLY_PREMIUM_SQL = REINSURER_STATEMENT_SQL.split("), upto AS (")[0] + """), ctl AS (
+  SELECT sum(premium_ht_to_insurer) AS input_premium FROM (
+    SELECT DISTINCT policy_number, invoice_number, premium_ht_to_insurer FROM invoices
+    WHERE policy_period_bound_date >= DATE '2023-01-01' AND policy_period_bound_date < DATE '2027-01-01')
+)
+SELECT month, sum(wp) AS written_premium, sum(ep) AS earned_premium, sum(we) AS written_exposure,
+       sum(ee) AS earned_exposure, NULL::DOUBLE AS input_premium
+FROM led GROUP BY month
+UNION ALL
+SELECT NULL, sum(wp), sum(ep), sum(we), sum(ee), (SELECT input_premium FROM ctl) FROM led
+"""

@@ -171,3 +171,11 @@ SELECT claim_id, policy_name, claim_date, early, late_report, no_third_party, ma
          AS reasons
 FROM f WHERE st = 'OUVERT' AND (early OR late_report OR no_third_party OR many_quotes)
 """
+
+TECHNICAL_ACCOUNT_SQL = """
+SELECT s.month, s.reinsurer_segment, s.written_premium, s.earned_premium, s.earned_exposure, s.unearned_reserve,
+       c.claim_count, c.claim_cost, c.claim_reserve
+FROM (""" + PA.REINSURER_STATEMENT_SQL + """) s
+LEFT JOIN (""" + MONTHLY_CLAIMS_SQL + """) c
+  ON s.month = c.month AND s.reinsurer_segment IS NOT DISTINCT FROM c.reinsurer_segment
+"""
