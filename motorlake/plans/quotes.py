@@ -246,3 +246,25 @@ SELECT q.job_number,
        CASE WHEN v.p = 0 THEN NULL ELSE v.w / v.p END AS weight_power_ratio
 FROM quotes q LEFT JOIN v ON trim(q.vh_sra_code) = v.sra_code
 """
+
+SEGMENT_FLAGS_SQL = """
+WITH u AS (""" + UNDERWRITING_FLAGS_SQL + """), q AS (
+  SELECT q.job_number, q.policy_risk_profile AS pr, q.reinsurer_segment AS rs, u.crm_above_1, u.any_rule
+  FROM quotes q JOIN u ON q.job_number = u.job_number
+)
+SELECT job_number,
+  coalesce(pr = 'young', false) AS is_young, coalesce(pr = 'standard', false) AS is_standard,
+  coalesce(pr = 'no_history', false) AS is_no_history,
+  coalesce(rs = 'young_good_score', false) AS seg_young_good_score,
+  coalesce(rs = 'young_poor_score', false) AS seg_young_poor_score,
+  coalesce(rs = 'young_no_score', false) AS seg_young_no_score,
+  coalesce(rs = 'standard', false) AS seg_standard,
+  coalesce(rs = 'standard_poor_crm', false) AS seg_standard_poor_crm,
+  coalesce(pr = 'young', false) AND crm_above_1 AS young_crm_above_1,
+  coalesce(pr = 'standard', false) AND crm_above_1 AS standard_crm_above_1,
+  coalesce(pr = 'no_history', false) AND crm_above_1 AS no_history_crm_above_1,
+  coalesce(pr = 'young', false) AND any_rule AS young_any_rule,
+  coalesce(pr = 'standard', false) AND any_rule AS standard_any_rule,
+  coalesce(pr = 'no_history', false) AND any_rule AS no_history_any_rule
+FROM q
+"""
