@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from motorlake.operators import distributions as DS
 from motorlake.operators import funnel as FN
 from motorlake.operators import market as M
+from motorlake.plans import market as M_SQL
 from motorlake.sources.tables import read_table
 
 
@@ -46,3 +47,8 @@ SELECT CAST({group} AS VARCHAR) AS group_value, count({m}) AS count, avg({m}) AS
        quantile_cont({m}, 0.75) AS q75, max({m}) AS max
 FROM ({source}) GROUP BY 1
 """
+
+# Gap ratio to the benchmark described per cover, over the 'priced' scope of the benchmark gap.
+DESCRIBE_BY_SQL = DESCRIBE_BY_SQL_TEMPLATE.format(
+    group="requested_cover", m="gap_ratio",
+    source=M_SQL.BENCHMARK_GAP_SQL.split("UNION ALL")[0])
