@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.llm.storage import saved
-from motorlake.llm.words import shingles, slices, split_words, text_bounds
+from motorlake.llm.words import shingles, slices, sorted_groups, split_words, text_bounds
 from motorlake.operators.components import connected_components
 
 SHINGLE = 5
@@ -126,27 +126,6 @@ def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
         root = new
 
 
-def _groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Tables of rows with equal ``keys`` out of batches sorted by them."""
-    rest: list[pa.Table] = []
-    for b in batches:
-        t = pa.Table.from_batches([b])
-        new = np.zeros(len(t), bool)
-        for k in keys:
-            v = t.column(k).to_numpy()
-            new[1:] |= v[1:] != v[:-1]
-            new[:1] |= bool(rest) and rest[-1].column(k)[-1].as_py() != v[0]
-        cuts = [*np.flatnonzero(new).tolist(), len(t)]
-        if cuts[0]:
-            rest.append(t.slice(0, cuts[0]))
-        for lo, hi in zip(cuts, cuts[1:]):
-            if rest:
-                yield pa.concat_tables(rest)
-            rest = [t.slice(lo, hi - lo)]
-    if rest:
-        yield pa.concat_tables(rest)
-
-
 def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4, size: int = SHINGLE,
                   id_col: str = "doc_id", text_col: str = "text", block: int = BLOCK) -> DataFrame:
     """One row per document: ``id_col``, ``class_id``, ``n_copies``, ``n_links``.
@@ -198,7 +177,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[tuple[bytes, bytes, int]] = []
-        for t in _groups(batches, ["bucket", "lo", "hi"]):
+        for t in sorted_groups(batches, ["bucket", "lo", "hi"]):
             nodes, own_ = t.column("node").to_pylist(), t.column("own").to_numpy()
             lo, hi = t.column("lo")[0].as_py(), t.column("hi")[0].as_py()
             order = sorted(range(len(nodes)), key=nodes.__getitem__)

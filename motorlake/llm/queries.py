@@ -6,6 +6,7 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame over the whole table.
 from __future__ import annotations
 
 import os
+import secrets
 import zlib
 from collections.abc import Iterator
 
@@ -14,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, ngram_join, token_files,
-                           url_filter)
+from motorlake.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, ngram_join, pii_surrogates,
+                           suffix_dedup, token_files, url_filter)
 from motorlake.llm.url_filter import Rule
 from motorlake.sources.sinks import work_dir
 
@@ -98,3 +99,23 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain a benchmark item, with the share of the item found and where."""
     return decontamination.find_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 bytes that occur elsewhere."""
+    left = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    length = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["hi"] - r["lo"])
+    return left.select("doc_id", "n_bytes", F.coalesce(length, F.lit(0)).alias("n_removed"),
+                       F.coalesce(F.array_size("runs"), F.lit(0)).cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates for the personal data in its text.
+
+    The key comes from the environment variable SURROGATE_KEY; without it each
+    run draws its own, so that nobody can tell which surrogates are whose.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return pii_surrogates.replace_personal_data(docs, key)

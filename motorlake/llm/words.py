@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 WINDOW = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -33,11 +34,12 @@ def slices(texts: list[str], chars: int = 4 * WINDOW) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+@lru_cache(maxsize=2)
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hashes' base, and of its inverse."""
+    out = np.ones((2, n), np.uint64)
+    out[:, 1:] = [[_BASE], [_INVERSE]]
+    return tuple(np.multiply.accumulate(out, axis=1))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -89,7 +91,7 @@ def split_words(texts: list[str], splitter: Splitter = plain_words) -> tuple[np.
     for lo, hi in _windows(codes):
         part = codes[lo:hi].copy()
         s, e = splitter(part)
-        up, down = _powers(_BASE, 1 << (hi - lo).bit_length()), _powers(_INVERSE, 1 << (hi - lo).bit_length())
+        up, down = powers(1 << (hi - lo).bit_length())
         total = np.zeros(len(part) + 1, np.uint64)
         np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=total[1:])
         hashes.append(mix((total[e] - total[s]) * down[s]))
@@ -129,3 +131,24 @@ def shingles(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndar
     for k in range(size):
         out = out * np.uint64(_BASE) + np.where(first + k < last, padded[first + k], np.uint64(0))
     return mix(out), out_bounds
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 1) -> Iterator[pa.Table]:
+    """Tables of whole groups with equal ``keys``, out of batches sorted by them, with ``rows`` rows or more if they last."""
+    rest: list[pa.Table] = []
+    for b in batches:
+        t = pa.Table.from_batches([b])
+        new = np.zeros(len(t), bool)
+        for k in keys:
+            v = t.column(k).to_numpy()
+            new[1:] |= v[1:] != v[:-1]
+            new[:1] |= bool(rest) and rest[-1].column(k)[-1].as_py() != v[0]
+        begin = 0
+        for cut in np.flatnonzero(new).tolist():
+            if sum(map(len, rest)) + cut - begin >= rows:
+                yield pa.concat_tables([*rest, t.slice(begin, cut - begin)])
+                rest, begin = [], cut
+        if begin < len(t):
+            rest.append(t.slice(begin))
+    if rest:
+        yield pa.concat_tables(rest)
