@@ -38,8 +38,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    path = tokenizer_path()
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.encode(docs, tokenizer_path(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "decoded")
 
 

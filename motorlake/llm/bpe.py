@@ -131,6 +131,21 @@ def encode_words(words: list[str], spec: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
 
 
+_known: dict[str, bytes] = {}
+
+
+def known_words(words: list[str], spec: str, most: int = 300_000) -> tuple[np.ndarray, np.ndarray]:
+    """As ``encode_words``, but remembers up to about ``most`` words for the worker's next texts and tasks."""
+    if len(_known) > most:
+        _known.clear()
+    new = [w for w in words if w not in _known]
+    ids, cuts = encode_words(new, spec)
+    raw, cuts = ids.astype("<i4").tobytes(), (4 * cuts).tolist()
+    _known.update(zip(new, [raw[a:z] for a, z in zip(cuts, cuts[1:])]))
+    each = [_known[w] for w in words]
+    return np.frombuffer(b"".join(each), "<i4"), np.cumsum([0, *map(len, each)]) // 4
+
+
 def place_ids(number: np.ndarray, bounds: np.ndarray, ids: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
     """Lists of ids per text: the ids of each position's word, in order."""
     size = np.diff(cuts)[number]
@@ -159,14 +174,49 @@ def packed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .mapInArrow(_pack, f"id {kind}, packed binary")
 
 
+class _Pieces:
+    """The vocabulary's piece of each id, and which ids have one."""
+
+    def __init__(self, spec: str):
+        vocab = load_tokenizer(spec)[0].get_vocab(with_added_tokens=True)
+        pieces: list[str | None] = [None] * (max(vocab.values()) + 2)
+        for piece, i in vocab.items():
+            pieces[i] = piece
+        self.table = pa.array(pieces, pa.string())
+        self.known = np.array([p is not None for p in pieces])
+
+    def join(self, lists: pa.ListArray) -> pa.StringArray:
+        """Look up the pieces of each list's ids, ids outside the vocabulary left out, and join them by one space."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.cumsum(np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
+        keep = self.known[np.where((ids < 0) | (ids >= len(self.known)), -1, ids)]
+        cuts = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), self.table.take(pa.array(ids[keep]))), " ")
+
+
+@lru_cache(maxsize=2)
+def _pieces(spec: str) -> _Pieces:
+    return _Pieces(spec)
+
+
+def _pack_words(words: list[str], ids: list[np.ndarray]) -> tuple[bytes, bytes, bytes]:
+    """Sorted words, their numbers of ids, and the ids, each compressed."""
+    zip_ = zstandard.ZstdCompressor(level=3)
+    order = sorted(range(len(words)), key=words.__getitem__)
+    counts = np.array([len(ids[i]) for i in order], "<i4")
+    return (zip_.compress("\n".join(words[i] for i in order).encode()), zip_.compress(counts.tobytes()),
+            zip_.compress(np.concatenate([ids[i] for i in order]).astype("<i4").tobytes()))
+
+
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-           blocks: int | None = None) -> DataFrame:
+           blocks: int | None = None, decoded: bool = False) -> DataFrame:
     """``id_col`` and ``ids`` (array<int>) of every row, as the tokenizer encodes the whole text.
 
     No special tokens are added; those written in a text get their ids.  A null
     or empty text has no ids.  Rows that repeat an id are each encoded.
     ``blocks`` (by default the session's number of shuffle partitions) should
     give blocks of some tens of megabytes, as a task holds one at a time.
+    ``decoded`` adds what ``decode`` would, without another pass over the ids.
     """
     spec = read_tokenizer(tokenizer)
     blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -189,18 +239,36 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                         names=["word", "block"])
 
     def encode_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered: dict[int, tuple[list[str], list[np.ndarray]]] = {}
+        n = 0
+
+        def packed() -> pa.RecordBatch:
+            rows = [(block, *_pack_words(*g)) for block, g in gathered.items()]
+            gathered.clear()
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], names=["block", "words", "counts", "word_ids"])
+
         for b in batches:
-            ids, cuts = encode_words(b.column("word").to_pylist(), spec)
-            lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([b.column("word"), lists, b.column("blocks")],
-                                             names=["word", "word_ids", "blocks"])
+            words = b.column("word").to_pylist()
+            ids, cuts = encode_words(words, spec)
+            for w, blocks_, a, z in zip(words, b.column("blocks").to_pylist(), cuts.tolist(), cuts[1:].tolist()):
+                for block in blocks_:
+                    group = gathered.setdefault(block, ([], []))
+                    group[0].append(w)
+                    group[1].append(ids[a:z])
+                    n += 1
+            if n > 100_000:
+                yield packed()
+                n = 0
+        if n:
+            yield packed()
 
     def place(texts: pa.Table, words: pa.Table) -> pa.Table:
-        specials = load_tokenizer(spec)[1]
-        lists = words.column("word_ids").combine_chunks()
-        flat = lists.flatten().to_numpy()
-        cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
-        row = {w: i for i, w in enumerate(words.column("word").to_pylist())}
+        specials, unzip = load_tokenizer(spec)[1], zstandard.ZstdDecompressor()
+        column = lambda c: [unzip.decompress(x) for x in words.column(c).to_pylist()]
+        row = {w: i for i, w in enumerate(w for x in column("words") for w in x.decode().split("\n"))}
+        flat = np.frombuffer(b"".join(column("word_ids")), "<i4")
+        cuts = np.concatenate([[0], np.cumsum(np.frombuffer(b"".join(column("counts")), "<i4"))]).astype(np.int64)
         plain, out = unpack(texts.column("packed")), []
         for s in slices(plain):
             found, number, bounds = distinct_words(plain[s], specials)
@@ -209,13 +277,16 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
             own = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
             ids = flat[np.arange(own[-1]) + np.repeat(cuts[at] - own[:-1], size)]
             out.append(place_ids(number, bounds, ids, own))
-        return pa.table({id_col: texts.column("id"), "ids": pa.chunked_array(out, pa.list_(pa.int32()))})
+        columns = {id_col: texts.column("id"), "ids": pa.chunked_array(out, pa.list_(pa.int32()))}
+        if decoded:
+            columns["decoded"] = pa.chunked_array([_pieces(spec).join(x) for x in out], pa.string())
+        return pa.table(columns)
 
     table = dealt.mapInArrow(list_words, "word string, block int") \
         .groupBy("word").agg(F.collect_list("block").alias("blocks")) \
-        .mapInArrow(encode_each, "word string, word_ids array<int>, blocks array<int>") \
-        .select("word", "word_ids", F.explode("blocks").alias("block"))
-    return dealt.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(place, f"`{id_col}` {kind}, ids array<int>")
+        .mapInArrow(encode_each, "block int, words binary, counts binary, word_ids binary")
+    return dealt.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
+        place, f"`{id_col}` {kind}, ids array<int>" + ", decoded string" * decoded)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids") -> DataFrame:
@@ -224,25 +295,13 @@ def decode(encoded: DataFrame, tokenizer: str, ids_col: str = "ids") -> DataFram
     Special tokens are kept, ids outside the vocabulary are left out, and null
     or empty lists give an empty text, as the tokenizer's own decoder has it.
     """
-    vocab = load_tokenizer(read_tokenizer(tokenizer))[0].get_vocab(with_added_tokens=True)
-    pieces = pa.array([None] * (max(vocab.values()) + 1), pa.string()).to_pylist()
-    for piece, i in vocab.items():
-        pieces[i] = piece
-    schema = encoded.withColumn("decoded", F.lit("")).schema
+    spec = read_tokenizer(tokenizer)
 
     def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.array(pieces, pa.string())
-        known = np.append(np.array([p is not None for p in pieces]), False)
         for b in batches:
-            for lo in range(0, max(b.num_rows, 1), 1000):
+            for lo in range(0, b.num_rows, 1000):
                 part = b.slice(lo, 1000)
-                lists = part.column(ids_col)
-                ids = lists.flatten().to_numpy(zero_copy_only=False)
-                ends = np.cumsum(np.nan_to_num(lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64))
-                keep = known[np.where((ids < 0) | (ids >= len(pieces)), len(pieces), ids)]
-                cuts = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
-                words = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), table.take(pa.array(ids[keep])))
-                yield pa.RecordBatch.from_arrays([*part.columns, pc.binary_join(words, " ")],
+                yield pa.RecordBatch.from_arrays([*part.columns, _pieces(spec).join(part.column(ids_col))],
                                                  names=[*part.schema.names, "decoded"])
 
-    return encoded.mapInArrow(join_pieces, schema)
+    return encoded.mapInArrow(join_pieces, encoded.withColumn("decoded", F.lit("")).schema)

@@ -7,11 +7,7 @@ from __future__ import annotations
 
 import os
 import secrets
-import zlib
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +33,7 @@ def tokenizer_path(name: str = WORD_TOKENIZER) -> str:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text decoded from them."""
-    path = tokenizer_path()
-    ids = bpe.encode(table(spark, data_dir, "documents"), path)
-    return bpe.decode(ids, path).select(
+    return bpe.encode(table(spark, data_dir, "documents"), tokenizer_path(), decoded=True).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -56,17 +50,8 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read them back: place, length and checksum of each one's ids."""
     folder = work_dir(spark, "corpus/token_files")
     token_files.write_token_files(table(spark, data_dir, "documents"), folder, tokenizer_path(), END_OF_DOCUMENT)
-    tokens = token_files.read_token_files(spark, folder)
-
-    def checksum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            ids = b.column("ids")
-            flat, cuts = ids.flatten().to_numpy().astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
-            crc = [zlib.crc32(flat[a:z].tobytes()) for a, z in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays([*b.select(["id", "start", "n_tokens"]).columns, pa.array(crc, pa.int64())],
-                                             names=["doc_id", "start", "n_tokens", "ids_crc32"])
-
-    return tokens.mapInArrow(checksum, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return token_files.read_token_files(spark, folder, raw=True).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,8 @@ def tokenize_in_order(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
                       shards: int | None = None) -> DataFrame:
     """``shard``, ``id``, ``first`` (ids before the document in its shard) and ``ids`` ending in ``end_id``.
 
-    Shards and the documents within them ascend by id.  A task encodes each
-    distinct word of its shard once.
+    ``ids`` are little-endian 32-bit numbers.  Shards and the documents within
+    them ascend by id.  A task encodes each distinct word of its texts once.
     """
     spec = bpe.read_tokenizer(tokenizer)
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -75,43 +75,43 @@ def tokenize_in_order(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         specials = bpe.load_tokenizer(spec)[1]
-        known: dict[str, np.ndarray] = {}
         first = 0
         for b in batches:
             texts = bpe.unpack(b.column("packed"))
             for s in slices(texts):
                 words, number, bounds = bpe.distinct_words(texts[s], specials)
-                new = [w for w in words if w not in known]
-                ids, cuts = bpe.encode_words(new, spec)
-                known.update(zip(new, np.split(ids.astype(np.int32), cuts[1:-1]) if new else ()))
-                each = [known[w] for w in words]
-                cuts = np.concatenate([[0], np.cumsum([len(x) for x in each])]).astype(np.int64)
-                lists = bpe.place_ids(number, bounds, np.concatenate([np.empty(0, np.int32), *each]), cuts)
+                lists = bpe.place_ids(number, bounds, *bpe.known_words(words, spec))
                 flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()[1:]
-                flat = np.insert(flat, ends, end_id)
+                flat = np.insert(flat, ends, end_id).astype("<u4")
                 offsets = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]).astype(np.int64)
                 part = b.slice(s.start, s.stop - s.start)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("shard"), part.column("id"), pa.array(first + offsets[:-1]),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))],
+                     _binary(flat.view(np.uint8), 4 * offsets)],
                     names=["shard", "id", "first", "ids"])
                 first += int(offsets[-1])
 
-    return ordered.mapInArrow(tokenize, f"shard int, id {kind}, first long, ids array<int>")
+    return ordered.mapInArrow(tokenize, f"shard int, id {kind}, first long, ids binary")
 
 
-def rank_ids(tokens: DataFrame, ids_col: str = "ids") -> DataFrame:
+def _ids(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a binary column, and their bounds by row."""
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), "<u4"), np.cumsum([0, *map(len, rows)]) // 4
+
+
+def rank_ids(tokens: DataFrame) -> DataFrame:
     """``rank`` (from 0) and ``id``: ids by falling frequency, then by number.  As many rows as ids in use."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1, np.int64)
         for b in batches:
-            more = np.bincount(b.column(0).flatten().to_numpy(zero_copy_only=False))
+            more = np.bincount(_ids(b.column(0))[0])
             total = np.pad(total, (0, max(0, len(more) - len(total))))
             total[:len(more)] += more
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["id", "n"])
 
-    sums = tokens.select(ids_col).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    sums = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     ranked = [(i, r.id) for i, r in enumerate(sums.orderBy(F.desc("n"), "id").select("id").collect())]
     return tokens.sparkSession.createDataFrame(ranked, "rank long, id long")
 
@@ -131,9 +131,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         for batch in batches:
             for lo in range(0, batch.num_rows, 1000):
                 b = batch.slice(lo, 1000)
-                lists = b.column("ids")
-                bounds = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
-                control, controls, data, cuts = pack_ranks(rank_of[lists.flatten().to_numpy()], bounds)
+                flat, bounds = _ids(b.column("ids"))
+                control, controls, data, cuts = pack_ranks(rank_of[flat], bounds)
                 yield pa.RecordBatch.from_arrays(
                     [b.column("shard"), b.column("id"), b.column("first"), pa.array(np.diff(bounds)),
                      _binary(control, controls), _binary(data, cuts)],
@@ -145,8 +144,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         .write.option("compression", "zstd").partitionBy("shard").parquet(f"{folder}/tokens")
 
 
-def read_token_files(spark: SparkSession, folder: str, id_type: str = "bigint") -> DataFrame:
-    """``id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` (array<int>) of every document."""
+def read_token_files(spark: SparkSession, folder: str, id_type: str = "bigint", raw: bool = False) -> DataFrame:
+    """``id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids`` of every document.
+
+    ``ids`` is an array<int>, or with ``raw`` the same as little-endian 32-bit numbers in a binary.
+    """
     ids = np.array([r.id for r in spark.read.parquet(f"{folder}/ranks").orderBy("rank").collect()], np.int32)
     files = spark.read.schema(f"id {id_type}, first long, n_tokens long, control binary, data binary, shard int") \
         .parquet(f"{folder}/tokens")
@@ -164,7 +166,8 @@ def read_token_files(spark: SparkSession, folder: str, id_type: str = "bigint")
                 start = b.column("first").to_numpy() + np.array([before[s] for s in b.column("shard").to_pylist()])
                 yield pa.RecordBatch.from_arrays(
                     [b.column("id"), pa.array(start, pa.int64()), b.column("n_tokens"),
+                     _binary(flat.view(np.uint8), 4 * bounds) if raw else
                      pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat, pa.int32()))],
                     names=["id", "start", "n_tokens", "ids"])
 
-    return files.mapInArrow(unpack, f"id {id_type}, start long, n_tokens long, ids array<int>")
+    return files.mapInArrow(unpack, f"id {id_type}, start long, n_tokens long, ids {'binary' if raw else 'array<int>'}")

@@ -22,7 +22,7 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 Splitter = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
-def slices(texts: list[str], chars: int = 4 * WINDOW) -> Iterator[slice]:
+def slices(texts: list[str], chars: int = WINDOW) -> Iterator[slice]:
     """Consecutive slices of ``texts`` of about ``chars`` characters, one text at least."""
     start = size = 0
     for i, text in enumerate(texts):

@@ -17,7 +17,7 @@ def path():
 
 def encoded(spark, path, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return {r.doc_id: r for r in bpe.decode(bpe.encode(docs, path, blocks=3), path).collect()}
+    return {r.doc_id: r for r in bpe.encode(docs, path, blocks=3, decoded=True).collect()}
 
 
 def test_matches_the_tokenizer_on_odd_texts(spark, path):
