@@ -325,11 +325,6 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
                     "r.invoice_amount", "r.update_time", "versions")
 
 
-def reconciliation_drilldown(invoices: DataFrame, offenders: DataFrame, keys: list[str], first: int = 1) -> DataFrame:
-    """Invoice rows behind the first ``first`` offenders (ordered by key), for a person to inspect.
-
-    The limit is the point of the report (a short drill-down list); the
-    offenders are already a small control list.
-    """
-    top = offenders.select(*keys).orderBy(*keys).limit(first)
-    return invoices.join(top, keys, "left_semi")
+def reconciliation_drilldown(invoices: DataFrame, offenders: DataFrame, keys: list[str]) -> DataFrame:
+    """Invoice rows behind every offender, for a person to inspect."""
+    return invoices.join(offenders.select(*keys).distinct(), keys, "left_semi")

@@ -3,12 +3,9 @@
 Quotes are linked when they share an account (except the technical account
 that collects anonymous comparison-site quotes), an e-mail (trimmed,
 lower-cased) or a prospect key (standalone keys link nothing).  Rather than
-emitting all pairs of quotes sharing a key, the graph is bipartite -- quote
-to key, at most three edges per quote -- and the smallest job number is
-propagated quote -> key -> quote with two aggregations per round until no
-label changes.  Aggregations combine partially before the shuffle, so a key
-shared by a third of all quotes is no straggler.  Each round's labels are
-checkpointed to the session's checkpoint folder to keep the lineage short.
+emitting all pairs of quotes sharing a key, each quote is tied to the first
+quote of each of its keys, at most three edges per quote; groups are the
+connected components of these edges, however long their chains are.
 """
 
 from __future__ import annotations
@@ -17,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlake.operators import quotes as Q
-
-MAX_ROUNDS = 100
+from motorlake.operators.components import connected_components
 
 
 def identity_edges(quotes: DataFrame, hot_accounts: tuple[str, ...] = (Q.HOT_ACCOUNT,)) -> DataFrame:
@@ -34,28 +30,12 @@ def identity_edges(quotes: DataFrame, hot_accounts: tuple[str, ...] = (Q.HOT_ACC
                   .distinct())
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Smallest node id of each node's component (``job_number``, ``person_id``)."""
-    labels = nodes.select("job_number", F.col("job_number").alias("label"))
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "job_number").groupBy("key").agg(F.min("label").alias("klabel"))
-        via_keys = edges.join(key_min, "key").groupBy("job_number").agg(F.min("klabel").alias("nlabel"))
-        new = (labels.join(via_keys, "job_number", "left")
-                     .select("job_number", F.least("label", F.coalesce("nlabel", "label")).alias("label"))
-                     .checkpoint())
-        changed = new.join(labels.withColumnRenamed("label", "old"), "job_number").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "person_id")
-
-
 def prospect_identity_graph(quotes: DataFrame) -> DataFrame:
     """Per quote: its person (smallest job number in its linked group) and the group size."""
-    from motorlake.sources.sinks import shared_dir
-
-    shared_dir(quotes.sparkSession)  # make sure a checkpoint folder is configured
-    comp = connected_components(quotes.select("job_number"), identity_edges(quotes))
+    edges = identity_edges(quotes)
+    first = edges.groupBy("key").agg(F.min("job_number").alias("first_job"))
+    groups = connected_components(edges.join(first, "key").select("job_number", "first_job"), "job_number", "first_job")
+    comp = quotes.select("job_number").join(groups.withColumnRenamed("node", "job_number"), "job_number", "left") \
+        .select("job_number", F.coalesce("component", "job_number").alias("person_id"))
     sizes = comp.groupBy("person_id").agg(F.count(F.lit(1)).alias("group_size"))
     return comp.join(sizes, "person_id").select("job_number", "person_id", "group_size")

@@ -69,7 +69,7 @@ def reinsurer_statement_job(spark: SparkSession, data_dir: str, out_dir: str | N
     write_parquet(A.reconcile_policies(led), os.path.join(out, "reconcile_policies"))
     write_parquet(A.reconcile_invoices(led), os.path.join(out, "reconcile_invoices"))
     bad = spark.read.parquet(os.path.join(out, "reconcile_invoices"))
-    write_parquet(A.reconciliation_drilldown(inv, bad, ["policy_number", "invoice_number"], first=5),
+    write_parquet(A.reconciliation_drilldown(inv, bad, ["policy_number", "invoice_number"]),
                   os.path.join(out, "reconcile_drilldown"))
     segs = A.latest_segment(quotes)
     statement = A.reinsurer_statement(led, segs, cutoff)

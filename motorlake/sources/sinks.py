@@ -19,20 +19,33 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
-    Only when the session names none (a local test session) is a fresh
-    scratch folder created and registered as the checkpoint folder.
+    A local session that names none gets a fresh scratch folder, registered as
+    its checkpoint folder; on a cluster the setting is required, as executors
+    do not see each other's folders.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getCheckpointDir()
+    conf = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf = tempfile.mkdtemp(prefix="motorlake-")
         spark.sparkContext.setCheckpointDir(conf)
-    if conf.startswith("file:"):
-        conf = conf[len("file:"):]
     return conf
 
 
+def _matches(spark: SparkSession, pattern: str) -> list:
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches ``pattern``, in whatever store its scheme names."""
+    return bool(_matches(spark, pattern))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    return any(found.isDirectory() for found in _matches(spark, path))
+
+
 def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for job ``name`` under the shared folder.
 

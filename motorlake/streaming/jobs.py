@@ -33,7 +33,7 @@ from motorlake.operators import accounting as A
 from motorlake.operators import claims as C
 from motorlake.operators import quotes as Q
 from motorlake.plans.jobs import job_dir
-from motorlake.sources.sinks import write_parquet
+from motorlake.sources.sinks import is_folder, path_exists, write_parquet
 from motorlake.sources.tables import SCHEMAS, table_path
 
 LEDGER_BUCKETS = 64
@@ -43,7 +43,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int =
     """A table read as a file stream: the ``name.parquet`` folder, or the file of that name."""
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -99,7 +99,7 @@ def invoice_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     _run(table_stream(spark, data_dir, "invoices").writeStream.foreachBatch(upsert)
          .option("checkpointLocation", os.path.join(out, "progress")))
-    if not os.path.exists(ledger):
+    if not path_exists(spark, ledger):
         return spark.createDataFrame([], "policy_number string, invoice_number string, month date, "
                                          "written_premium double, earned_premium double")
     return spark.read.parquet(ledger).drop("bucket")
