@@ -166,7 +166,11 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
                        lambda i: F.xxhash64(i, F.substring(F.col("sketch"), i * band + 1, F.lit(band))))
     members = saved(signed.where("sketch IS NOT NULL").select("node", F.posexplode(keys).alias("band", "bucket")).distinct(),
                     "buckets")
-    sizes = saved(members.groupBy("bucket").count().where("count > 1"), "bucket_sizes")
+    # Texts that agree on several bands meet in several buckets of the same members; the first of these does for all.
+    alike = [F.bit_xor(F.xxhash64("node", F.lit(k))).alias(f"members{k}") for k in (0, 1)]
+    sizes = saved(members.groupBy("bucket").agg(F.count("*").alias("count"), F.first("band").alias("band"), *alike)
+                  .where("count > 1").groupBy("count", "members0", "members1")
+                  .agg(F.min_by("bucket", "band").alias("bucket")).select("bucket", "count"), "bucket_sizes")
     blocks = F.ceil(F.col("count") / block).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     placed = members.join(sizes, "bucket").withColumn("own", own).select(
