@@ -134,7 +134,7 @@ def encode_words(words: list[str], spec: str) -> tuple[np.ndarray, np.ndarray]:
 _known: dict[str, bytes] = {}
 
 
-def known_words(words: list[str], spec: str, most: int = 300_000) -> tuple[np.ndarray, np.ndarray]:
+def known_words(words: list[str], spec: str, most: int = 800_000) -> tuple[np.ndarray, np.ndarray]:
     """As ``encode_words``, but remembers up to about ``most`` words for the worker's next texts and tasks."""
     if len(_known) > most:
         _known.clear()

@@ -70,14 +70,15 @@ def tokenize_in_order(docs: DataFrame, tokenizer: str, end_id: int, id_col: str
     spec = bpe.read_tokenizer(tokenizer)
     shards = shards or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     kind = docs.schema[id_col].dataType.simpleString()
-    ordered = bpe.packed_texts(docs, id_col, text_col).repartitionByRange(shards, "id") \
-        .sortWithinPartitions("id", "packed").withColumn("shard", F.spark_partition_id())
+    # Dealing by range reads the input twice, so nothing is done to the texts before.
+    ordered = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
+        .repartitionByRange(shards, "id").sortWithinPartitions("id", "text").withColumn("shard", F.spark_partition_id())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         specials = bpe.load_tokenizer(spec)[1]
         first = 0
         for b in batches:
-            texts = bpe.unpack(b.column("packed"))
+            texts = b.column("text").to_pylist()
             for s in slices(texts):
                 words, number, bounds = bpe.distinct_words(texts[s], specials)
                 lists = bpe.place_ids(number, bounds, *bpe.known_words(words, spec))
