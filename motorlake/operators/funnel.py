@@ -239,36 +239,47 @@ def conversion_cells(tq: DataFrame, dim: str) -> DataFrame:
         F.count_if("bound_by_date").alias("sold"))
 
 
-def compare_conversion(cells: DataFrame) -> DataFrame:
-    """Volume, footprint and conversion per (date, value) plus a per-date total skipping nulls."""
-    total = (cells.where(F.col("dim_value").isNotNull()).groupBy("report_date")
-                  .agg(*[F.sum(c).alias(c) for c in ("quotes", "viewed", "sold")])
-                  .withColumn("dim_value", F.lit(None).cast("string")).withColumn("is_total", F.lit(True)))
-    rows = cells.withColumn("is_total", F.lit(False)).unionByName(total)
+def two_date_study(cells: DataFrame, dates: tuple = COMPARE_DATES,
+                   dimensions: tuple[str, ...] | None = None) -> DataFrame:
+    """Counts, rates and shares per (date, value), with a total row per date that skips null values.
+
+    ``cells`` may hold several ``dimensions``, named in its column ``dimension``; each gets
+    its own totals.  A date without quotes has a total row of zeros.
+    """
+    by = ["report_date"] if dimensions is None else ["report_date", "dimension"]
+    counts = ("quotes", "viewed", "sold")
+    every = [(parse_date(d),) if dimensions is None else (parse_date(d), dim)
+             for d in dict.fromkeys(dates) for dim in dimensions or (None,)]
+    grid = cells.sparkSession.createDataFrame(every, ", ".join(
+        f"{c} {t}" for c, t in zip(by, ("date", "string")))).withColumns(
+        {"dim_value": F.lit(None).cast("string"), "is_total": F.lit(True), **{c: F.lit(0) for c in counts}})
+    named = cells.where(F.col("dim_value").isNotNull()).withColumns(
+        {"dim_value": F.lit(None).cast("string"), "is_total": F.lit(True)})
+    totals = grid.unionByName(named).groupBy(*by, "dim_value", "is_total").agg(*[F.sum(c).alias(c) for c in counts])
+    rows = cells.withColumn("is_total", F.lit(False)).unionByName(totals)
+    w = Window.partitionBy(*by)
+
+    def share(c: str) -> Column:
+        whole = F.max(F.when(F.col("is_total"), F.col(c))).over(w)
+        return (F.when(F.col("is_total"), F.lit(100))
+                 .when(F.col("dim_value").isNotNull(), F.coalesce(_pct(F.col(c), whole), F.lit(0))).cast("long"))
+
     return rows.select(
-        "report_date", "dim_value", "is_total",
-        F.col("quotes").cast("long").alias("quotes"), F.col("viewed").cast("long").alias("viewed"),
-        F.col("sold").cast("long").alias("sold"),
+        *by, "dim_value", "is_total", *[F.col(c).cast("long").alias(c) for c in counts],
         _pct(F.col("viewed"), F.col("quotes")).alias("footprint"),
-        _pct(F.col("sold"), F.col("viewed")).alias("conversion"))
+        _pct(F.col("sold"), F.col("viewed")).alias("conversion"),
+        share("quotes").alias("quote_share"), share("viewed").alias("view_share"), share("sold").alias("sale_share"))
 
 
-def compare_mix(cells: DataFrame) -> DataFrame:
-    """Share of quotes, views and sales per non-null value and date; totals are exactly 100."""
-    nn = cells.where(F.col("dim_value").isNotNull())
-    w = Window.partitionBy("report_date")
+def compare_conversion(cells: DataFrame, dates: tuple = COMPARE_DATES) -> DataFrame:
+    """Volume, footprint and conversion per (date, value) plus a per-date total skipping nulls."""
+    return two_date_study(cells, dates).drop("quote_share", "view_share", "sale_share")
 
-    def share(c: str) -> Column:
-        return F.coalesce(_pct(F.col(c), F.sum(c).over(w)), F.lit(0)).cast("long")
-
-    rows = nn.select("report_date", "dim_value", F.lit(False).alias("is_total"),
-                     share("quotes").alias("quote_share"), share("viewed").alias("view_share"),
-                     share("sold").alias("sale_share"))
-    totals = (cells.select("report_date").distinct()
-                   .select("report_date", F.lit(None).cast("string").alias("dim_value"), F.lit(True).alias("is_total"),
-                           F.lit(100).cast("long").alias("quote_share"), F.lit(100).cast("long").alias("view_share"),
-                           F.lit(100).cast("long").alias("sale_share")))
-    return rows.unionByName(totals)
+
+def compare_mix(cells: DataFrame, dates: tuple = COMPARE_DATES) -> DataFrame:
+    """Share of quotes, views and sales per non-null value and date; totals are exactly 100."""
+    return two_date_study(cells, dates).where(F.col("is_total") | F.col("dim_value").isNotNull()).select(
+        "report_date", "dim_value", "is_total", "quote_share", "view_share", "sale_share")
 
 
 def rule_waterfall(flagged: DataFrame, dates: tuple = COMPARE_DATES) -> DataFrame:

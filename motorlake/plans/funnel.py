@@ -93,13 +93,13 @@ def _cells(quotes: DataFrame, dimension: str, dates: tuple) -> DataFrame:
 def compare_conversion(spark: SparkSession, data_dir: str, dimension: str = "driver_age_band",
                        date1: str = "2024-06-23", date2: str = "2024-06-30") -> DataFrame:
     """Volume, footprint and conversion by band on two dates."""
-    return FN.compare_conversion(_cells(_q(spark, data_dir), dimension, (date1, date2)))
+    return FN.compare_conversion(_cells(_q(spark, data_dir), dimension, (date1, date2)), (date1, date2))
 
 
 def compare_mix(spark: SparkSession, data_dir: str, dimension: str = "driver_age_band",
                 date1: str = "2024-06-23", date2: str = "2024-06-30") -> DataFrame:
     """Each band's share of quotes, views and sales on two dates."""
-    return FN.compare_mix(_cells(_q(spark, data_dir), dimension, (date1, date2)))
+    return FN.compare_mix(_cells(_q(spark, data_dir), dimension, (date1, date2)), (date1, date2))
 
 
 def rule_waterfall(spark: SparkSession, data_dir: str, date1: str = "2024-06-23",
@@ -199,6 +199,8 @@ WITH q AS (
   FROM quotes
   WHERE CAST(submission_created_at AS DATE) IN (DATE '2024-06-23', DATE '2024-06-30')
     AND (NOT coalesce(is_from_aggregator, false) OR coalesce(utm_campaign = 'cmp_compare_main', false))
+), dates AS (
+  SELECT unnest([DATE '2024-06-23', DATE '2024-06-30']) AS report_date
 ), cells AS (
   SELECT report_date, dim_value, count(*) AS quotes, count(*) FILTER (WHERE viewed) AS viewed,
          count(*) FILTER (WHERE sold) AS sold
@@ -209,11 +211,12 @@ WITH q AS (
 COMPARE_CONVERSION_SQL = _TWO_DATE_CELLS_SQL + """, rows AS (
   SELECT report_date, dim_value, false AS is_total, quotes, viewed, sold FROM cells
   UNION ALL
-  SELECT report_date, NULL, true, sum(quotes), sum(viewed), sum(sold) FROM cells WHERE dim_value IS NOT NULL GROUP BY 1
+  SELECT d.report_date, NULL, true, coalesce(sum(quotes), 0), coalesce(sum(viewed), 0), coalesce(sum(sold), 0)
+  FROM dates d LEFT JOIN cells c ON c.report_date = d.report_date AND dim_value IS NOT NULL GROUP BY 1
 )
 SELECT report_date, dim_value, is_total, CAST(quotes AS BIGINT) AS quotes, CAST(viewed AS BIGINT) AS viewed,
        CAST(sold AS BIGINT) AS sold,
-       CAST(round_even(100.0 * viewed / quotes, 0) AS BIGINT) AS footprint,
+       CAST(CASE WHEN quotes > 0 THEN round_even(100.0 * viewed / quotes, 0) END AS BIGINT) AS footprint,
        CAST(CASE WHEN viewed = 0 THEN NULL ELSE round_even(100.0 * sold / viewed, 0) END AS BIGINT) AS conversion
 FROM rows
 """
@@ -229,7 +232,7 @@ SELECT report_date, dim_value, false AS is_total,
        CAST(CASE WHEN ts = 0 THEN 0 ELSE round_even(100.0 * sold / ts, 0) END AS BIGINT) AS sale_share
 FROM nn
 UNION ALL
-SELECT DISTINCT report_date, NULL, true, 100, 100, 100 FROM cells
+SELECT report_date, NULL, true, 100, 100, 100 FROM dates
 """
 
 JOURNEY_COUNTS_SQL = """

@@ -143,25 +143,7 @@ def two_date_rows(quotes: DataFrame, dates: tuple = FN.COMPARE_DATES) -> DataFra
     cells = long.groupBy("dimension", "report_date", "dim_value").agg(
         F.count(F.lit(1)).alias("quotes"), F.count_if("viewed").alias("viewed"),
         F.count_if("bound_by_date").alias("sold"))
-    parts = []
-    for dim in Q.BAND_COLUMNS:
-        c = cells.where(F.col("dimension") == dim).drop("dimension")
-        conv = FN.compare_conversion(c).select("report_date", "dim_value", "is_total", "quotes", "footprint",
-                                              "conversion")
-        mix = FN.compare_mix(c).select("report_date", "dim_value", "is_total", "quote_share", "sale_share")
-        keys = ["report_date", "is_total"]
-        j = conv.alias("a").join(mix.alias("b"), [F.col(f"a.{k}") == F.col(f"b.{k}") for k in keys]
-                                 + [F.col("a.dim_value").eqNullSafe(F.col("b.dim_value"))], "full")
-        parts.append(j.select(
-            F.lit(dim).alias("dimension"),
-            F.coalesce("a.report_date", "b.report_date").alias("report_date"),
-            F.coalesce("a.dim_value", "b.dim_value").alias("dim_value"),
-            F.coalesce("a.is_total", "b.is_total").alias("is_total"),
-            "a.quotes", "a.footprint", "a.conversion", "b.quote_share", "b.sale_share"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return FN.two_date_study(cells, dates, tuple(Q.BAND_COLUMNS)).drop("viewed", "sold", "view_share")
 
 
 def two_date_reporting_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

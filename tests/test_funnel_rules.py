@@ -74,6 +74,15 @@ def test_mix_totals_are_100_and_shares_round_half_even(spark):
     assert rows[None]["quote_share"] == 100 and rows["a"]["quote_share"] == 12 and rows["b"]["view_share"] == 50
 
 
+def test_each_dimension_and_date_has_a_total_row(spark):
+    cells = spark.createDataFrame([("crm", dt.date(2024, 6, 30), "a", 4, 2, 1), ("crm", dt.date(2024, 6, 30), None, 5, 0, 0)],
+                                  "dimension string, report_date date, dim_value string, quotes long, viewed long, sold long")
+    rows = FN.two_date_study(cells, dimensions=("crm", "age")).where("is_total").collect()
+    got = {(r["dimension"], r["report_date"].day): (r["quotes"], r["footprint"], r["quote_share"]) for r in rows}
+    assert got == {("crm", 30): (4, 50, 100), ("crm", 23): (0, None, 100), ("age", 30): (0, None, 100),
+                   ("age", 23): (0, None, 100)}
+
+
 def test_waterfall_remaining_never_negative(spark, sf_dir):
     for r in PF.rule_waterfall(spark, sf_dir).collect():
         assert r["remaining"] >= 0 and r["eliminated"] >= 0
