@@ -20,6 +20,7 @@ from motorlake.llm.storage import saved
 TITLES = {"m": ["Mr", "Herr", "Monsieur", "M", "Señor", "Sr", "Г-н", "Господин"],
           "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Г-жа", "Госпожа"]}
 _TITLE = "|".join(t for ts in TITLES.values() for t in ts)
+_INITIALS = "".join(sorted({t[0] for ts in TITLES.values() for t in ts}))
 
 # Possessive quantifiers and leading conditions keep the search linear on long runs without spaces.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
@@ -27,9 +28,10 @@ IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
 CARD = r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"
 SECRET = (r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)[0-9a-f]{32,64}(?!\w)"
-          r"|(?<=(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?)[\w+/-]{8,}")
-PERSON = rf"(?<!\w)(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}-]+(?: \p{{Lu}}[\p{{L}}-]+)?"
-MENTION = f"(?U)(?:{EMAIL}|{SECRET}|{IP}|{PHONE}|{CARD}|{PERSON})"
+          r"|(?<=[=:]\s?[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?)[\w+/-]{8,}")
+PERSON = rf"(?=[{_INITIALS}])(?<!\w)(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}-]+(?: \p{{Lu}}[\p{{L}}-]+)?"
+# Cheap conditions that all alternatives share come first, as the search asks at every character.
+MENTION = rf"(?U)(?<!\w)(?=\S)(?:{EMAIL}|{SECRET}|(?=[\d+(])(?:{IP}|{PHONE}|{CARD})|{PERSON})"
 
 # Letters are replaced within their own alphabet and case.
 ALPHABETS = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -164,8 +166,10 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     """
     text = docs[text_col]
     mentions = F.regexp_extract_all(text, F.lit(MENTION), F.lit(0))
+    # An outer explode searches each text once; a plain one adds filters that search it again.
     found = saved(docs.select(docs[id_col].alias("id"), F.xxhash64(text).alias("text_hash"),
-                              F.explode(F.array_distinct(mentions)).alias("mention")), "mentions")
+                              F.explode_outer(F.array_distinct(mentions)).alias("mention"))
+                  .where(F.col("mention").isNotNull()), "mentions")
     parts = saved(found.select("mention").distinct()
                   .select("mention", F.posexplode(split_mention(F.col("mention"))).alias("at", "part"))
                   .select("mention", "at", "part.kind", "part.value", canonical(F.col("part.kind"), F.col("part.value")).alias("entity")),
