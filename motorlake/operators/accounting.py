@@ -34,7 +34,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlake.functions.columns import add_months, flag, parse_month
@@ -128,18 +128,12 @@ def invoice_versions(invoices: DataFrame) -> DataFrame:
     return invoices.groupBy(*_VERSION_COLS).agg(F.count(F.lit(1)).alias("copies"))
 
 
-def ledger(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Invoice-row x month ledger with normalised premium and exposure.
-
-    One row per distinct invoice row and touched calendar month that is kept
-    (``E > 0 and D > 0``, or the written month).  Amount columns already carry
-    the ``copies`` weight, so any grouping of the ledger just sums them.
-    """
+def covered_months(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Each row once per calendar month that it earns or is written in, with its raw ratios there."""
     first, last = F.lit(calendar.first_month), F.lit(calendar.last_month)
-    v = invoice_versions(invoices)
     eff = F.col("policy_period_effective_date")
     end = policy_end()
-    v = v.withColumn("end", end).withColumn("dur", duration_days(F.col("end"), eff))
+    v = invoices.withColumn("end", end).withColumn("dur", duration_days(F.col("end"), eff))
     lo = F.greatest(F.trunc(F.date_sub(eff, 1), "month"), first)
     hi = F.least(F.trunc(F.col("end"), "month"), last)
     empty = F.array().cast("array<date>")
@@ -153,10 +147,20 @@ def ledger(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFr
     e_raw = F.datediff(F.least(nxt, F.col("end")), F.greatest(F.col("month"), eff))
     e_days = (F.when((e_raw == 0) & (F.col("dur") == 1), F.lit(1))
               .when(e_raw < 0, F.lit(0)).otherwise(e_raw))
-    x = (x.withColumn("earned_days", e_days)
-          .withColumn("raw_earned", F.coalesce(F.try_divide(F.col("earned_days"), F.col("dur")), F.lit(0.0)).cast("double"))
-          .withColumn("raw_written", F.when(flag(bound_month == F.col("month")), F.lit(1.0)).otherwise(F.lit(0.0)))
-          .where(((F.col("earned_days") > 0) & (F.col("dur") > 0)) | (F.col("raw_written") > 0)))
+    return (x.withColumn("earned_days", e_days)
+             .withColumn("raw_earned", F.coalesce(F.try_divide(F.col("earned_days"), F.col("dur")), F.lit(0.0)).cast("double"))
+             .withColumn("raw_written", F.when(flag(bound_month == F.col("month")), F.lit(1.0)).otherwise(F.lit(0.0)))
+             .where(((F.col("earned_days") > 0) & (F.col("dur") > 0)) | (F.col("raw_written") > 0)))
+
+
+def ledger(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Invoice-row x month ledger with normalised premium and exposure.
+
+    One row per distinct invoice row and touched calendar month that is kept
+    (``E > 0 and D > 0``, or the written month).  Amount columns already carry
+    the ``copies`` weight, so any grouping of the ledger just sums them.
+    """
+    x = covered_months(invoice_versions(invoices), calendar)
 
     # Normalising sums per invoice and per policy period: aggregations (combined
     # inside each task) joined back on their keys, so a key holding a large
@@ -200,6 +204,33 @@ def allocate_premium(led: DataFrame) -> DataFrame:
                     F.sum("earned_premium").alias("earned_premium")))
 
 
+INVOICE_MONTH = ("policy_number", "invoice_number", "month")
+
+
+def premium_sums(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Sums per invoice and month from which its premium is allocated.
+
+    The sums of two sets of invoice rows add up to those of both together, so
+    new rows never need the earlier ones again.
+    """
+    premium = F.col("premium_ht_to_insurer")
+    return covered_months(invoices, calendar).groupBy(*INVOICE_MONTH).agg(
+        F.sum("raw_written").alias("written"), F.sum("raw_earned").alias("earned"),
+        F.sum(premium * F.col("raw_written")).alias("premium_written"),
+        F.sum(premium * F.col("raw_earned")).alias("premium_earned"))
+
+
+def premium_from_sums(sums: DataFrame) -> DataFrame:
+    """Written and earned premium per invoice and month out of any number of ``premium_sums``."""
+    parts = ("written", "earned", "premium_written", "premium_earned")
+    months = sums.groupBy(*INVOICE_MONTH).agg(*[F.sum(c).alias(c) for c in parts])
+    invoice = Window.partitionBy("policy_number", "invoice_number")  # at most one row per calendar month
+    months = months.withColumns({"all_written": F.sum("written").over(invoice), "all_earned": F.sum("earned").over(invoice)})
+    written = F.coalesce(F.try_divide("premium_written", "all_written"), "premium_written")
+    return months.select(*INVOICE_MONTH, written.alias("written_premium"), F.when(F.col("all_earned") == 0, written)
+                         .otherwise(F.try_divide("premium_earned", "all_earned")).alias("earned_premium"))
+
+
 def policy_exposure(led_net: DataFrame) -> DataFrame:
     """Written, net written and earned exposure per ``(policy_period_id, month)``."""
     return (led_net.groupBy("policy_period_id", "month")

@@ -36,7 +36,7 @@ def check_calendar(spark: SparkSession, data_dir: str, first_month: str = "2023-
 
 def allocate_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Written and earned premium per invoice and calendar month."""
-    return acc.allocate_premium(acc.ledger(_invoices(spark, data_dir)))
+    return acc.premium_from_sums(acc.premium_sums(_invoices(spark, data_dir)))
 
 
 def policy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

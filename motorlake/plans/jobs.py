@@ -25,7 +25,7 @@ from motorlake.operators import matching as K
 from motorlake.operators import quotes as Q
 from motorlake.plans import documents as PD
 from motorlake.plans import funnel as PF
-from motorlake.sources.sinks import CSV_OPTIONS, work_dir, write_csv, write_parquet, write_partitioned
+from motorlake.sources.sinks import CSV_OPTIONS, path_exists, work_dir, write_csv, write_parquet, write_partitioned
 from motorlake.sources.tables import SCHEMAS, read_table
 
 
@@ -78,6 +78,22 @@ def reinsurer_statement_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(os.path.join(out, "technical_account"))
 
 
+def merge_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the invoices into a stored table of invoice versions; returns each invoice's current row.
+
+    Only versions that the table lacks are added, so rows may be applied again
+    and in any order or batches.
+    """
+    table = os.path.join(job_dir(spark, "invoice_table", data_dir, out_dir), "versions")
+    new = read_table(spark, data_dir, "invoices").select(
+        "invoice_id", "invoice_number", "policy_number", "premium_ht_to_insurer", "invoice_amount", "update_time").distinct()
+    stored = spark.read.schema(new.schema)
+    if path_exists(spark, table):
+        new = new.subtract(stored.parquet(table))
+    new.write.mode("append").parquet(table)
+    return A.invoice_current_state(stored.parquet(table))
+
+
 def fraud_screening_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Claims screening: flagged open claims as CSV, and claims without a policy set aside.
 

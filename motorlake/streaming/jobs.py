@@ -11,11 +11,10 @@ checkpoint folder, so a new library version starts from a fresh state.
 * ``quote_funnel_stream``: daily quote/view/sale counts per channel.  No
   watermark: a late quote updates its own day however late it arrives; the
   state holds one row per (day, channel).
-* ``invoice_ledger_stream``: raw invoice rows are kept per micro-batch,
-  bucketed by invoice key; each batch recomputes the ledger of the buckets it
-  touched and overwrites just those buckets (dynamic partition overwrite), so
-  a new copy or version of an invoice changes that invoice's months only.
-  Replaying a batch after a failure rewrites the same files.
+* ``invoice_ledger_stream``: each batch stores the sums of its own rows per
+  invoice and month; the ledger adds them up.  Earlier rows are never read
+  again, a new copy or version of an invoice changes that invoice's months
+  only, and replaying a batch after a failure rewrites the same files.
 * ``claims_watch_stream``: claims de-duplicated by ``claim_id`` in the stream
   state, joined to a static policy and watch-list snapshot written once per
   run, flagged with the batch rules, appended to a file sink.
@@ -36,8 +35,6 @@ from motorlake.plans.jobs import job_dir
 from motorlake.sources.sinks import is_folder, path_exists, write_parquet
 from motorlake.sources.tables import SCHEMAS, table_path
 
-LEDGER_BUCKETS = 64
-
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """A table read as a file stream: the ``name.parquet`` folder, or the file of that name."""
@@ -75,34 +72,20 @@ def quote_funnel_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(result)
 
 
-def _invoice_bucket(n: int = LEDGER_BUCKETS):
-    return F.pmod(F.xxhash64("policy_number", "invoice_number"), F.lit(n)).cast("int")
-
-
 def invoice_ledger_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          calendar: A.Calendar = A.DEFAULT_CALENDAR, buckets: int = LEDGER_BUCKETS) -> DataFrame:
+                          calendar: A.Calendar = A.DEFAULT_CALENDAR) -> DataFrame:
     """Written and earned premium per invoice and month, kept current as invoice rows arrive."""
     out = job_dir(spark, f"invoice_ledger_stream-v{__version__}", data_dir, out_dir)
-    raw, ledger = os.path.join(out, "raw"), os.path.join(out, "ledger")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", _invoice_bucket(buckets))
-        # Replaying a batch rewrites its own folder, so raw rows are never doubled.
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(raw, f"batch={batch_id}"))
-        touched = [r["bucket"] for r in rows.select("bucket").distinct().collect()]  # at most ``buckets`` values
-        if not touched:
-            return
-        seen = spark.read.option("basePath", raw).parquet(raw).where(F.col("bucket").isin(*touched))
-        alloc = A.allocate_premium(A.ledger(seen.drop("batch", "bucket"), calendar))
-        (alloc.withColumn("bucket", _invoice_bucket(buckets)).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(ledger))
-
-    _run(table_stream(spark, data_dir, "invoices").writeStream.foreachBatch(upsert)
-         .option("checkpointLocation", os.path.join(out, "progress")))
-    if not path_exists(spark, ledger):
-        return spark.createDataFrame([], "policy_number string, invoice_number string, month date, "
-                                         "written_premium double, earned_premium double")
-    return spark.read.parquet(ledger).drop("bucket")
+    sums = os.path.join(out, "sums")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(A.premium_sums(batch, calendar), os.path.join(sums, f"batch={batch_id}"))
+
+    invoices = table_stream(spark, data_dir, "invoices")
+    _run(invoices.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(out, "progress")))
+    if not path_exists(spark, sums):
+        return A.premium_from_sums(A.premium_sums(spark.createDataFrame([], SCHEMAS["invoices"]), calendar))
+    return A.premium_from_sums(spark.read.parquet(sums))
 
 
 def claims_watch_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

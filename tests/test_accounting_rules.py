@@ -22,8 +22,14 @@ def frame(spark, rows):
 
 
 def alloc(spark, rows, cal=A.DEFAULT_CALENDAR):
-    return {(r["invoice_number"], r["month"]): (r["written_premium"], r["earned_premium"])
-            for r in A.allocate_premium(A.ledger(frame(spark, rows), cal)).collect()}
+    """Premium by invoice and month, worked out from the ledger and from sums of the first row and of the others."""
+    sums = A.premium_sums(frame(spark, rows[:1]), cal).union(A.premium_sums(frame(spark, rows[1:]), cal))
+    by_ledger, by_sums = ({(r["invoice_number"], r["month"]): (r["written_premium"], r["earned_premium"])
+                           for r in df.collect()}
+                          for df in (A.allocate_premium(A.ledger(frame(spark, rows), cal)), A.premium_from_sums(sums)))
+    assert by_sums.keys() == by_ledger.keys()
+    assert all(by_sums[k] == pytest.approx(v) for k, v in by_ledger.items())
+    return by_ledger
 
 
 def test_full_year_earns_by_days_and_writes_in_bound_month(spark):
@@ -111,3 +117,14 @@ def test_statement_reserve_only_on_cutoff(spark, sf_dir):
             assert r["unearned_reserve"] is None
         else:
             assert r["unearned_reserve"] is not None
+
+
+def test_merged_invoices_keep_the_latest_update_in_any_order(spark, tmp_path):
+    from motorlake.plans.jobs import merge_invoices
+    old, new = invoice(1, prem=10.0), invoice(1, prem=20.0, upd=T0 + dt.timedelta(days=1))
+    for name, rows in (("a", [new, new]), ("b", [old, invoice(2, inv="I2")])):
+        frame(spark, rows).write.parquet(f"file://{tmp_path}/{name}/invoices.parquet")
+    for name in ("a", "b", "a"):
+        got = merge_invoices(spark, f"file://{tmp_path}/{name}", f"file://{tmp_path}/table")
+    assert {r["invoice_id"]: (r["premium_ht_to_insurer"], r["versions"]) for r in got.collect()} == {1: (20.0, 2), 2: (100.0, 1)}
+    assert spark.read.parquet(f"file://{tmp_path}/table/versions").count() == 3
