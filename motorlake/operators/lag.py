@@ -9,21 +9,21 @@ statistics by Newton's method on the driver (three parameters).  The
 objective is ``mean half-deviance + alpha/2 * |coefficients|^2`` with an
 unpenalised intercept and log link.
 
-Scoring stays in Spark: each quote's ``mu`` is a column expression built from
-the fitted literals, and ``P(lag > age)`` is a JVM-side Poisson tail.
+Scoring stays in Spark: each quote looks up ``P(lag > age)`` in a short table of
+the Poisson tail for its flags.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import math
+from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.functions.columns import poisson_sf
-
 FEATURES = ("not_yet_bought", "anonymous")
 TERMS = ("intercept",) + FEATURES
 
@@ -88,17 +88,30 @@ def coefficients(model: DataFrame) -> dict[str, float]:
     return {r["term"]: r["coefficient"] for r in model.collect()}
 
 
+def poisson_tail(mu: float) -> list[float]:
+    """``P(X > k)`` for ``X ~ Poisson(mu)`` and k = 0, 1, ... up to where nothing is left of it."""
+    k = np.arange(1, math.ceil(mu + 12 * math.sqrt(mu) + 40) + 1)
+    log_terms = np.concatenate([[0.0], np.cumsum(math.log(mu) - np.log(k))]) - mu
+    return np.maximum(0.0, 1.0 - np.cumsum(np.exp(log_terms))).tolist()
+
+
 def pending_columns(coef: dict[str, float], as_of: _dt.date) -> dict[str, Column]:
     """``mu``, ``age_days`` and ``pending`` as expressions over a row with ``quote_date``,
-    ``bound`` and the feature flags; the fitted coefficients are literals."""
-    eta = F.lit(coef.get("intercept") or 0.0)
-    for f in FEATURES:
-        eta = eta + F.lit(coef.get(f) or 0.0) * F.col(f).cast("double")
-    ok = all(coef.get(t) is not None for t in TERMS)
-    mu = F.exp(eta) if ok else F.lit(None).cast("double")
+    ``bound`` and the feature flags.
+
+    The chance depends only on the flags and the age in days, so it is looked up
+    in one short table for each combination of flags.
+    """
     age = F.datediff(F.lit(as_of), F.col("quote_date"))
-    return {"mu": mu, "age_days": age,
-            "pending": F.when(F.col("bound"), F.lit(0.0)).otherwise(poisson_sf(age, mu))}
+    mu, chance = F.lit(None).cast("double"), F.lit(None).cast("double")
+    if all(coef.get(t) is not None for t in TERMS):
+        for flags in product((False, True), repeat=len(FEATURES)):
+            mean = math.exp(coef["intercept"] + sum(coef[f] for f, on in zip(FEATURES, flags) if on))
+            here = reduce(lambda x, y: x & y, [F.col(f) == on for f, on in zip(FEATURES, flags)])
+            tail = F.coalesce(F.get(F.lit(poisson_tail(mean)), age), F.lit(0.0))
+            mu = F.when(here, F.lit(mean)).otherwise(mu)
+            chance = F.when(here, F.when(age < 0, 1.0).when(age >= 0, tail)).otherwise(chance)
+    return {"mu": mu, "age_days": age, "pending": F.when(F.col("bound"), F.lit(0.0)).otherwise(chance)}
 
 
 def pending_conversions(kept: DataFrame, coef: dict[str, float], as_of: _dt.date) -> DataFrame:

@@ -41,6 +41,18 @@ def test_poisson_tail_examples(spark):
     assert got[2] is None and got[3] == 1.0 and got[4] == pytest.approx(0.0, abs=1e-12)
 
 
+def test_pending_chance_is_the_poisson_tail_of_the_age(spark):
+    as_of, coef = dt.date(2024, 6, 30), {"intercept": 1.0, "not_yet_bought": 0.5, "anonymous": -0.3}
+    rows = [(as_of - dt.timedelta(days=age), bound, nyb, anon) for age in (-1, 0, 2, 9, 400)
+            for bound in (False, True) for nyb in (False, True) for anon in (False, True)] + [(None, False, True, True)]
+    df = spark.createDataFrame(rows, "quote_date date, bound boolean, not_yet_bought boolean, anonymous boolean")
+    got = df.withColumns(LG.pending_columns(coef, as_of)).withColumn("tail", poisson_sf("age_days", "mu")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r["mu"] == pytest.approx(math.exp(1.0 + 0.5 * r["not_yet_bought"] - 0.3 * r["anonymous"]))
+        assert r["pending"] == (0.0 if r["bound"] else pytest.approx(r["tail"], abs=1e-12))
+
+
 def test_lag_fit_is_the_penalised_optimum():
     # made-up cell statistics: (features, rows, total lag)
     cells = [((0.0, 0.0), 50, 120.0), ((1.0, 0.0), 20, 90.0), ((0.0, 1.0), 30, 40.0), ((1.0, 1.0), 5, 30.0)]
