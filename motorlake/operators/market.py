@@ -193,9 +193,8 @@ def offer_quantiles(offers: DataFrame, facts: DataFrame, accuracy: int = 10000)
     sketches across tasks, so a hot group costs no more than any other; the
     rank error is at most ``n / accuracy``.
     """
-    seg = facts.select("request_id", "segment")
     o = distinct_offers(offers).where(F.col("price").isNotNull()).drop("requested_cover").join(
-        facts.select("request_id", "requested_cover"), "request_id").join(seg, "request_id")
+        facts.select("request_id", "requested_cover", "segment"), "request_id")
     probs = [i / 10 for i in range(1, 10)]
     g = o.groupBy("requested_cover", "segment").agg(
         F.percentile_approx("price", probs, accuracy).alias("q"), F.count(F.lit(1)).alias("n"))
