@@ -41,3 +41,21 @@ def test_odd_rows(spark):
     nothing = language_id.train(docs.limit(0))
     assert {r.lang_pred for r in language_id.identify(docs, nothing).collect()} == {"und"}
     assert language_id.identify(docs.limit(0), model).count() == 0
+
+
+def test_texts_in_other_languages_are_dropped(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet").select("doc_id", "text", "lang")
+    model = language_id.train(docs)
+    other = ["Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
+             "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
+             "qzxv kjwq pfgh zzxq wvbn mqpl xkcd jhgf trwq plmk vbxz qqwj kkzx"]  # the last is made up of random letters
+    known = ["la", "The", "All human beings are born free and equal in dignity and rights.",
+             "Alle Menschen sind frei und gleich an Würde und Rechten geboren."]
+    for repeat in (1, 50):
+        rows = spark.createDataFrame(list(enumerate(" ".join([t] * repeat) for t in other + known)), "doc_id long, text string")
+        kept = {r.doc_id for r in language_id.keep_identified(rows, model).collect()}
+        assert kept == set(range(len(other), len(other + known)))
+    lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+    assert language_id.keep_identified(docs, model).count() == lettered.count()
