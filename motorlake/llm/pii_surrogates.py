@@ -25,8 +25,12 @@ _INITIALS = "".join(sorted({t[0] for ts in TITLES.values() for t in ts}))
 # Possessive quantifiers and leading conditions keep the search linear on long runs without spaces.
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)+"
 IP = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
-CARD = r"(?<![\w.])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w)"
+# With a country code or a bracket; then, unless part of a decimal number, national forms: pairs after a leading 0,
+# 9 to 11 digits in one run or after an area code, 2-4-4 and 3-3-4 groups.  Dates fit none of them.
+PHONE = (r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?(?:\d[ .-](?=\d{2,4}(?:[ .-]?\d{2,4}){2}))?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
+         r"|(?<!\d[.,])(?:0[1-9](?<gap>[ ./-]?)\d\d(?:\k<gap>\d\d){3}|0[1-9]\d{7,9}|(?=0[1-9]\d{1,3}[ /-])0[1-9]\d(?:[ /-]?\d){6,8}"
+         r"|0[1-9][ -]\d{4}[ -]?\d{4}|[2-9]\d\d(?<dash>[ .-])[1-9]\d\d\k<dash>\d{4}))(?!\w)")
+CARD = r"(?<![\w.])(?:\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\w)"
 SECRET = (r"(?<!\w)AKIA[0-9A-Z]{16}(?!\w)|(?<!\w)[0-9a-f]{32,64}(?!\w)"
           r"|(?<=[=:]\s?[\"']?)(?<=(?i:password|passwd|secret|token|api_key)\s?[=:]\s?[\"']?)[\w+/-]{8,}")
 PERSON = rf"(?=[{_INITIALS}])(?<!\w)(?:{_TITLE})\.? \p{{Lu}}[\p{{L}}-]+(?: \p{{Lu}}[\p{{L}}-]+)?"
@@ -104,7 +108,8 @@ def surrogate(kind: Column, entity: Column, key: str, attempt: int) -> Column:
     seed = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lit(str(attempt)), entity), 256)
     longer = attempt // 3  # short words run out of replacements of their own length
     hexadecimal = entity.rlike(r"\A[0-9a-f]+\z") & (kind == "secret")
-    keep = F.when(kind == "phone", F.greatest(F.length(entity) - 10, F.lit(0))).when(kind == "card", 1).otherwise(0)
+    national = (entity.startswith("0") & (F.length(entity) >= 9)).cast("int")  # the leading 0 is no part of the number
+    keep = F.when(kind == "phone", F.greatest(F.length(entity) - 10, national)).when(kind == "card", 1).otherwise(0)
     plain = _scramble(F.when(kind.isin("user", "domain", "secret"), F.concat(entity, F.lit("a" * longer))).otherwise(entity),
                       seed, keep, hexadecimal)
     address = F.concat_ws(".", *[(_draw(seed, F.lit(i), 254) + 1).cast("string") for i in range(4)])
