@@ -126,19 +126,20 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           rows_per_language: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
     """Fit on rows whose language is not null; an empty table gives a model without languages.
 
-    A language with more than ``rows_per_language`` rows is thinned to about
-    that many, chosen by a hash of the text.  Languages count as equally likely,
+    Copies of a text count once.  A language with more than ``rows_per_language``
+    different texts is thinned to about that many, chosen by a hash of the text.  Languages count as equally likely,
     as a corpus's make-up says nothing about a single text.
     """
     rows = labelled.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                           F.col(lang_col).cast("string").alias("lang")).where(F.col("lang").isNotNull())
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+                           F.col(lang_col).cast("string").alias("lang")).where(F.col("lang").isNotNull()) \
+        .withColumn("hash", F.xxhash64("text"))
+    sizes = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, rows_per_language / sizes[k])])
-    some = saved(rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003),
-                 "language_sample")
+    some = saved(rows.where(F.pmod("hash", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+                 .dropDuplicates(["lang", "hash"]).select("text", "lang"), "language_sample")
     column = {k: i for i, k in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,3 +59,12 @@ def test_texts_in_other_languages_are_dropped(spark, data_root):
         assert kept == set(range(len(other), len(other + known)))
     lettered = docs.where(F.col("text").rlike(r"\p{L}"))
     assert language_id.keep_identified(docs, model).count() == lettered.count()
+
+
+def test_copies_of_a_text_count_once(spark):
+    rows = [(f"word{chr(97 + i % 26)} number {chr(97 + i // 26)}", "en") for i in range(300)] + [("le chat", "fr")]
+    once = spark.createDataFrame(rows, "text string, lang string")
+    copied = spark.createDataFrame(rows + rows[:3] * 500, "text string, lang string")
+    for limit in (100, 20_000):
+        a, b = (language_id.train(d, rows_per_language=limit) for d in (once, copied))
+        assert np.array_equal(a.weights, b.weights) and np.array_equal(a.least_fit, b.least_fit)
