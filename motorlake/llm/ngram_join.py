@@ -56,16 +56,18 @@ def sketch(shingle: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def least_matches(threshold: float, tolerance: float) -> list[tuple[int, int]]:
     """After how many values at least how many must agree for a pair to stay.
 
-    With a uniform prior, m agreements among n values give a Beta(m+1, n-m+1)
-    posterior; it reaches ``threshold`` with the probability that a
-    Binomial(n+1, threshold) variable is at most m.
+    A pair at ``threshold`` has at most m agreements among n values with the
+    probability that a Binomial(n, threshold) variable is at most m.  Each step may
+    lose an equal share of ``tolerance``, so all of them together lose no more than
+    that.  With a uniform prior the posterior probability that the pair reaches
+    ``threshold``, the same with n+1 for n, is lower still.
     """
-    out = []
-    for n in range(STEP, BANDS * ROWS + 1, STEP):
+    out, steps = [], range(STEP, BANDS * ROWS + 1, STEP)
+    for n in steps:
         chance, m = 0.0, -1
-        while chance < tolerance:
+        while chance < tolerance / len(steps):
             m += 1
-            chance += comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
+            chance += comb(n, m) * threshold**m * (1 - threshold) ** (n - m)
         out.append((n, m))
     return out
 
@@ -137,7 +139,7 @@ def similar_texts(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e
     linked to this one.  A text of fewer than ``size`` words has one shingle.  Null
     texts count as empty, and texts without words are copies of one another.
     A pair at the threshold shares no bucket with a chance of 5 in 100,000, and
-    is dropped unseen with about ``tolerance``.
+    is dropped unseen with a chance of ``tolerance`` at most.
     """
     kind = docs.schema[id_col].dataType.simpleString()
 

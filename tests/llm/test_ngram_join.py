@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from motorlake.llm import ngram_join
@@ -67,3 +68,13 @@ def test_few_matches_are_asked_for_at_first():
     least = ngram_join.least_matches(0.8, 1e-4)
     assert [n for n, _ in least] == [25, 50, 75, 100, 125]
     assert all(0.4 * n < m < 0.8 * n for n, m in least)
+
+
+def test_pairs_at_the_threshold_are_rarely_dropped():
+    r, n, lost = np.random.default_rng(1), 10_000, 0
+    for _ in range(10):
+        common, own = r.integers(0, 2**64, (n, 40), np.uint64), r.integers(0, 2**64, (2, n, 5), np.uint64)
+        left, right = (ngram_join.sketch(np.hstack([common, x]).ravel(), np.arange(n + 1) * 45) for x in own)
+        pairs = np.repeat(np.arange(n)[:, None], 2, axis=1)  # 40 of 50 shingles in common
+        lost += n - len(ngram_join.similar_pairs(left, right, pairs, 0.8, 1e-4))
+    assert lost <= 20  # of 100,000, where 10 are allowed on average
