@@ -11,8 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import (bpe, decontamination, exact_dedup, language_id, license_scan, ngram_join, pii_surrogates,
-                           suffix_dedup, token_files, url_filter)
+from motorlake.llm import (bpe, decontamination, embedding_dedup, exact_dedup, filter_audit, language_id, license_scan,
+                           ngram_join, pii_surrogates, suffix_dedup, token_files, url_filter)
 from motorlake.llm.url_filter import Rule
 from motorlake.sources.sinks import work_dir
 
@@ -92,7 +92,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     length = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r["hi"] - r["lo"])
     return left.select("doc_id", "n_bytes", F.coalesce(length, F.lit(0)).alias("n_removed"),
                        F.coalesce(F.array_size("runs"), F.lit(0)).cast("long").alias("n_spans"),
-                       F.sha2("kept", 256).alias("kept_sha256"))
+                       F.sha2("kept", 256).alias("kept_sha256"), F.length("kept").cast("long").alias("n_kept"))
 
 
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +104,17 @@ def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return pii_surrogates.replace_personal_data(docs, key)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every vector to those with a cosine of 0.9 or more, its group, and whether it stays."""
+    return embedding_dedup.near_duplicates(table(spark, data_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five text filters removes, in every order, per language of the documents."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels").withColumnRenamed("doc_id", "id")
+    filters = filter_audit.text_filters(F.coalesce("text", F.lit("")))
+    parts, failing = filter_audit.failing_ids(docs, filters, copies="E")
+    return filter_audit.audit(parts, failing, [*filters, "E"], labels.where("quality = 1").select("id"),
+                              labels.where("toxic = 1").select("id"))
