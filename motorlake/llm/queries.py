@@ -11,8 +11,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlake.llm import (bpe, decontamination, embedding_dedup, exact_dedup, filter_audit, language_id, license_scan,
-                           ngram_join, pii_surrogates, suffix_dedup, token_files, url_filter)
+from motorlake.llm import (bpe, decontamination, embedding_dedup, exact_dedup, filter_audit, language_id, lexical_search,
+                           license_scan, ngram_join, pii_surrogates, suffix_dedup, token_files, url_filter)
 from motorlake.llm.url_filter import Rule
 from motorlake.sources.sinks import work_dir
 
@@ -118,3 +118,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     parts, failing = filter_audit.failing_ids(docs, filters, copies="E")
     return filter_audit.audit(parts, failing, [*filters, "E"], labels.where("quality = 1").select("id"),
                               labels.where("toxic = 1").select("id"))
+
+
+def benchmark_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest in words to each benchmark item."""
+    return lexical_search.search(lexical_search.build_index(table(spark, data_dir, "documents")), table(spark, data_dir, "benchmark"))
