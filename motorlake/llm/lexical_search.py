@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from motorlake.llm.storage import saved
 from motorlake.llm.words import slices, split_words, text_bounds
 
+SLICE_CHARS = 1 << 18
 STRATUM_DOCS = 512
-STRATUM_POSTINGS = 200_000
+STRATUM_POSTINGS = 100_000
+FILE_STRATA = 32
 QUERY_TERMS = 1_000_000  # that one pass over the index looks up
 MATRIX_CELLS = 1 << 22
 INDEX = "m long, ids array<long>, terms array<long>, tfs array<int>, sizes array<int>, docs array<int>"
@@ -34,9 +36,9 @@ INDEX = "m long, ids array<long>, terms array<long>, tfs array<int>, sizes array
 def term_counts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id``, number of terms ``n``, different ``terms`` and how often each occurs (``tfs``), for rows with id and terms."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (whole.slice(at, 500) for whole in batches for at in range(0, len(whole), 500)):
             texts = b.column("text").to_pylist()
-            for s in slices(texts):
+            for s in slices(texts, SLICE_CHARS):
                 hashes, starts, _, _ = split_words(texts[s])
                 bounds = text_bounds(texts[s], starts)
                 text = np.repeat(np.arange(s.stop - s.start), np.diff(bounds))
@@ -91,7 +93,8 @@ def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     yield pa.RecordBatch.from_pylist([_stratum(int(m[start]), b.slice(start, end - start))], schema=schema)
                     start = end
 
-    return saved(ordered.mapInArrow(strata, INDEX), "search_index")
+    # Spark reads up to 4,096 rows of a file at once, which are too many of these.
+    return saved(ordered.mapInArrow(strata, INDEX), "search_index", maxRecordsPerFile=FILE_STRATA)
 
 
 @dataclass(frozen=True)
@@ -116,9 +119,9 @@ def _document_frequencies(index: DataFrame, vocabulary: np.ndarray) -> np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(shared.value), np.int64)
-        for b in batches:
+        for b in (whole.slice(i, 1) for whole in batches for i in range(len(whole))):
             at, known = _known(shared.value, b.column("terms").flatten().to_numpy())
-            total += np.bincount(at[known], b.column("sizes").flatten().to_numpy()[known], len(total)).astype(np.int64)
+            np.add.at(total, at[known], b.column("sizes").flatten().to_numpy()[known])
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "df"])
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from motorlake.sources.sinks import work_dir
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
+def saved(df: DataFrame, name: str, **options: int) -> DataFrame:
     """Write ``df`` to a fresh folder below the shared checkpoint folder and read it back.
 
     Later steps then start from files that outlive any executor, and nothing
-    upstream is computed twice.
+    upstream is computed twice.  ``options`` are those of the writer.
     """
     path = work_dir(df.sparkSession, f"corpus/{name}")
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(compression="zstd", **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
