@@ -13,9 +13,10 @@ calendar months its cover touches:
 * the raw earned ratio is ``E / D`` (0 when ``D`` is 0) and the raw written
   ratio is 1 in the month holding the bound date;
 * premium ratios are normalised over all rows and months of the invoice
-  ``(policy_number, invoice_number)``, exposure ratios over the policy period.
-  When nothing of an invoice (period) is earned inside the calendar, its
-  written month earns everything.
+  ``(policy_number, invoice_number)``.  When nothing of an invoice is earned
+  inside the calendar, its written month earns everything;
+* exposure is each of these final ratios over their sum in the policy period,
+  so that every invoice of a period weighs the same, however long it covers.
 
 Instead of crossing every invoice with every month, each row is exploded only
 over the months it can touch -- from the month of ``effective - 1 day`` (the
@@ -168,15 +169,20 @@ def ledger(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFr
     # execution, instead of one window partition landing in a single task.
     n = F.col("copies")
     inv_keys, per_key = ["policy_number", "invoice_number"], ["policy_period_id"]
-    inv_sums = x.groupBy(*inv_keys).agg(F.sum(n * F.col("raw_written")).alias("s_w"),
-                                        F.sum(n * F.col("raw_earned")).alias("s_e"))
-    per_sums = x.groupBy(*per_key).agg(F.sum(n * F.col("raw_written")).alias("p_w"),
-                                       F.sum(n * F.col("raw_earned")).alias("p_e"))
+    parts = x.groupBy(*inv_keys, *per_key).agg(F.sum(n * F.col("raw_written")).alias("w"), F.sum(n * F.col("raw_earned")).alias("e"))
+    inv_sums = parts.groupBy(*inv_keys).agg(F.sum("w").alias("s_w"), F.sum("e").alias("s_e"))
+
+    def share(written: str, earned: str) -> tuple[Column, Column]:
+        """Final written and earned share of an invoice."""
+        w = F.coalesce(F.try_divide(written, "s_w"), F.lit(0.0))
+        return w, F.when(F.col("s_e") == 0, w).otherwise(F.try_divide(earned, "s_e"))
+
+    shares = parts.join(inv_sums, inv_keys).withColumns(dict(zip(("w", "e"), share("w", "e"))))
+    per_sums = shares.groupBy(*per_key).agg(F.sum("w").alias("p_w"), F.sum("e").alias("p_e"))
     x = x.join(inv_sums, inv_keys).join(per_sums, per_key)
-    w_ratio = F.coalesce(F.try_divide(F.col("raw_written"), F.col("s_w")), F.lit(0.0))
-    e_ratio = F.when(F.col("s_e") == 0, w_ratio).otherwise(F.try_divide(F.col("raw_earned"), F.col("s_e")))
-    w_exp = F.coalesce(F.try_divide(F.col("raw_written"), F.col("p_w")), F.lit(0.0))
-    e_exp = F.when(F.col("p_e") == 0, w_exp).otherwise(F.try_divide(F.col("raw_earned"), F.col("p_e")))
+    w_ratio, e_ratio = share("raw_written", "raw_earned")
+    w_exp = F.coalesce(F.try_divide(w_ratio, "p_w"), F.lit(0.0))
+    e_exp = F.coalesce(F.try_divide(e_ratio, "p_e"), F.lit(0.0))
     prem = F.col("premium_ht_to_insurer")
     return x.select(
         "policy_number", "invoice_number", "policy_period_id", "invoice_id", "month",

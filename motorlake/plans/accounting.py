@@ -146,7 +146,7 @@ WITH cal AS (
 ), rows AS (
   SELECT *, coalesce(policy_period_cancellation_date, policy_period_expiration_date) - 1 AS pend FROM invoices
 ), x AS (
-  SELECT r.policy_period_id, c.b,
+  SELECT r.policy_number, r.invoice_number, r.policy_period_id, c.b,
          CASE WHEN date_diff('day', r.policy_period_effective_date, r.pend) = 0 THEN 1
               WHEN date_diff('day', r.policy_period_effective_date, r.pend) < 0 THEN 0
               ELSE date_diff('day', r.policy_period_effective_date, r.pend) END AS d,
@@ -157,19 +157,25 @@ WITH cal AS (
   SELECT *, CASE WHEN e0 = 0 AND d = 1 THEN 1 WHEN e0 < 0 THEN 0 ELSE e0 END AS ed FROM x
 ), z AS (
   SELECT *, coalesce(CASE WHEN d = 0 THEN 0.0 ELSE ed / d END, 0.0) AS er FROM y
-), k AS (
-  SELECT *, sum(w) OVER (PARTITION BY policy_period_id) AS pw, sum(er) OVER (PARTITION BY policy_period_id) AS pe
+), n AS (
+  SELECT *, sum(w) OVER (PARTITION BY policy_number, invoice_number) AS sw,
+            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se
   FROM z
+), f AS (
+  SELECT *, CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wr,
+         CASE WHEN se <> 0 THEN er / se WHEN sw = 0 THEN 0.0 ELSE w / sw END AS err
+  FROM n
+), g AS (
+  SELECT *, sum(wr) OVER (PARTITION BY policy_period_id) AS pw, sum(err) OVER (PARTITION BY policy_period_id) AS pe FROM f
 ), t AS (
   SELECT policy_period_id,
          (arg_max({'c': policy_period_cancellation_date}, [epoch_us(update_time), invoice_id]).c IS NOT NULL)
            OR bool_or(coalesce(is_cancellation, false)) AS cancelled
   FROM invoices GROUP BY policy_period_id
 ), kept AS (
-  SELECT k.policy_period_id, b AS month,
-         CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END AS we,
-         CASE WHEN pe = 0 THEN (CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END) ELSE er / pe END AS ee
-  FROM k WHERE (ed > 0 AND d > 0) OR w > 0
+  SELECT policy_period_id, b AS month, CASE WHEN pw = 0 THEN 0.0 ELSE wr / pw END AS we,
+         CASE WHEN pe = 0 THEN 0.0 ELSE err / pe END AS ee
+  FROM g WHERE (ed > 0 AND d > 0) OR w > 0
 )
 SELECT kept.policy_period_id, month, sum(we) AS written_exposure,
        sum(CASE WHEN t.cancelled THEN 0.0 ELSE we END) AS net_written_exposure, sum(ee) AS earned_exposure
@@ -197,10 +203,14 @@ WITH cal AS (
   SELECT *, coalesce(CASE WHEN d = 0 THEN 0.0 ELSE ed / d END, 0.0) AS er FROM y
 ), n AS (
   SELECT *, sum(w) OVER (PARTITION BY policy_number, invoice_number) AS sw,
-            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se,
-            sum(w) OVER (PARTITION BY policy_period_id) AS pw,
-            sum(er) OVER (PARTITION BY policy_period_id) AS pe
+            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se
   FROM z
+), f AS (
+  SELECT *, CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wr,
+         CASE WHEN se <> 0 THEN er / se WHEN sw = 0 THEN 0.0 ELSE w / sw END AS err
+  FROM n
+), g AS (
+  SELECT *, sum(wr) OVER (PARTITION BY policy_period_id) AS pw, sum(err) OVER (PARTITION BY policy_period_id) AS pe FROM f
 ), t AS (
   SELECT policy_period_id,
          (arg_max({'c': policy_period_cancellation_date}, [epoch_us(update_time), invoice_id]).c IS NOT NULL)
@@ -211,14 +221,11 @@ WITH cal AS (
     SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) rn
     FROM quotes WHERE policy_number IS NOT NULL) WHERE rn = 1
 ), led AS (
-  SELECT n.policy_number, n.b AS month, seg.s AS segment,
-         p * CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wp,
-         p * CASE WHEN se = 0 THEN (CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END) ELSE er / se END AS ep,
-         CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END AS we,
-         CASE WHEN pe = 0 THEN (CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END) ELSE er / pe END AS ee,
+  SELECT g.policy_number, g.b AS month, seg.s AS segment, p * wr AS wp, p * err AS ep,
+         CASE WHEN pw = 0 THEN 0.0 ELSE wr / pw END AS we, CASE WHEN pe = 0 THEN 0.0 ELSE err / pe END AS ee,
          t.cancelled
-  FROM n JOIN t ON n.policy_period_id = t.policy_period_id
-  LEFT JOIN seg ON n.policy_number = seg.policy_number
+  FROM g JOIN t ON g.policy_period_id = t.policy_period_id
+  LEFT JOIN seg ON g.policy_number = seg.policy_number
   WHERE (ed > 0 AND d > 0) OR w > 0
 ), upto AS (
   SELECT month, segment, coalesce(sum(wp), 0.0) AS written_premium, coalesce(sum(ep), 0.0) AS earned_premium,
@@ -267,10 +274,14 @@ WITH cal AS (
   SELECT *, coalesce(CASE WHEN d = 0 THEN 0.0 ELSE ed / d END, 0.0) AS er FROM y
 ), n AS (
   SELECT *, sum(w) OVER (PARTITION BY policy_number, invoice_number) AS sw,
-            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se,
-            sum(w) OVER (PARTITION BY policy_period_id) AS pw,
-            sum(er) OVER (PARTITION BY policy_period_id) AS pe
+            sum(er) OVER (PARTITION BY policy_number, invoice_number) AS se
   FROM z
+), f AS (
+  SELECT *, CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wr,
+         CASE WHEN se <> 0 THEN er / se WHEN sw = 0 THEN 0.0 ELSE w / sw END AS err
+  FROM n
+), g AS (
+  SELECT *, sum(wr) OVER (PARTITION BY policy_period_id) AS pw, sum(err) OVER (PARTITION BY policy_period_id) AS pe FROM f
 ), t AS (
   SELECT policy_period_id,
          (arg_max({'c': policy_period_cancellation_date}, [epoch_us(update_time), invoice_id]).c IS NOT NULL)
@@ -281,14 +292,11 @@ WITH cal AS (
     SELECT *, row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) rn
     FROM quotes WHERE policy_number IS NOT NULL) WHERE rn = 1
 ), led AS (
-  SELECT n.policy_number, n.b AS month, seg.s AS segment,
-         p * CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END AS wp,
-         p * CASE WHEN se = 0 THEN (CASE WHEN sw = 0 THEN 0.0 ELSE w / sw END) ELSE er / se END AS ep,
-         CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END AS we,
-         CASE WHEN pe = 0 THEN (CASE WHEN pw = 0 THEN 0.0 ELSE w / pw END) ELSE er / pe END AS ee,
-         t.cancelled, n.p, n.bound, n.flag
-  FROM n JOIN t ON n.policy_period_id = t.policy_period_id
-  LEFT JOIN seg ON n.policy_number = seg.policy_number
+  SELECT g.policy_number, g.b AS month, seg.s AS segment, p * wr AS wp, p * err AS ep,
+         CASE WHEN pw = 0 THEN 0.0 ELSE wr / pw END AS we, CASE WHEN pe = 0 THEN 0.0 ELSE err / pe END AS ee,
+         t.cancelled, g.p, g.bound, g.flag
+  FROM g JOIN t ON g.policy_period_id = t.policy_period_id
+  LEFT JOIN seg ON g.policy_number = seg.policy_number
   WHERE (ed > 0 AND d > 0) OR w > 0
 )
 SELECT segment AS reinsurer_segment,

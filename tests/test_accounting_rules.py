@@ -128,3 +128,14 @@ def test_merged_invoices_keep_the_latest_update_in_any_order(spark, tmp_path):
         got = merge_invoices(spark, f"file://{tmp_path}/{name}", f"file://{tmp_path}/table")
     assert {r["invoice_id"]: (r["premium_ht_to_insurer"], r["versions"]) for r in got.collect()} == {1: (20.0, 2), 2: (100.0, 1)}
     assert spark.read.parquet(f"file://{tmp_path}/table/versions").count() == 3
+
+
+def test_each_invoice_of_a_period_weighs_the_same_in_its_exposure(spark):
+    # A year's invoice and one for its second half: 366 days from 2024-01-01 and 184 from 2024-07-01, less the last day.
+    rows = [invoice(1, inv="year", exp=D(2025, 1, 2)), invoice(2, inv="half", eff=D(2024, 7, 1), exp=D(2025, 1, 2), bound=D(2024, 7, 1))]
+    inv = frame(spark, rows)
+    got = {r.month: r for r in A.policy_exposure(A.with_net_exposure(A.ledger(inv), A.policy_terms(inv))).collect()}
+    assert got[D(2024, 2, 1)].earned_exposure == pytest.approx(29 / 366 / 2)
+    assert got[D(2024, 8, 1)].earned_exposure == pytest.approx((31 / 366 + 31 / 184) / 2)
+    assert got[D(2024, 7, 1)].written_exposure == pytest.approx(0.5)
+    assert sum(r.earned_exposure for r in got.values()) == pytest.approx(1)
