@@ -213,14 +213,14 @@ def allocate_premium(led: DataFrame) -> DataFrame:
 INVOICE_MONTH = ("policy_number", "invoice_number", "month")
 
 
-def premium_sums(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
-    """Sums per invoice and month from which its premium is allocated.
+def premium_sums(invoices: DataFrame, calendar: Calendar = DEFAULT_CALENDAR, *by: str) -> DataFrame:
+    """Sums per invoice, month and ``by`` from which the invoice's premium is allocated.
 
     The sums of two sets of invoice rows add up to those of both together, so
     new rows never need the earlier ones again.
     """
     premium = F.col("premium_ht_to_insurer")
-    return covered_months(invoices, calendar).groupBy(*INVOICE_MONTH).agg(
+    return covered_months(invoices, calendar).groupBy(*INVOICE_MONTH, *by).agg(
         F.sum("raw_written").alias("written"), F.sum("raw_earned").alias("earned"),
         F.sum(premium * F.col("raw_written")).alias("premium_written"),
         F.sum(premium * F.col("raw_earned")).alias("premium_earned"))
@@ -237,6 +237,38 @@ def premium_from_sums(sums: DataFrame) -> DataFrame:
                          .otherwise(F.try_divide("premium_earned", "all_earned")).alias("earned_premium"))
 
 
+def sums_by_run(invoices: DataFrame, previous: _dt.date, current: _dt.date, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """``premium_sums`` of the rows known at the end of ``current``; ``late`` marks those that ``previous`` did not know."""
+    updated = F.to_date("update_time")
+    known = invoices.where(updated <= F.lit(current)).withColumn("late", updated > F.lit(previous))
+    return premium_sums(known, calendar, "late")
+
+
+def restated_invoices(sums: DataFrame) -> DataFrame:
+    """Written and earned premium of each invoice and month ``before`` the late rows arrived and ``now``, out of ``sums_by_run``.
+
+    An invoice that a run did not know, or whose premium is null, counts as 0.
+    ``changed`` tells whether either amount moved by more than a cent.
+    """
+    amounts = ("written", "earned")
+    runs = [premium_from_sums(rows.drop("late")).select(*INVOICE_MONTH, *[
+        (F.col(f"{a}_premium") if run == side else F.lit(None).cast("double")).alias(f"{a}_{side}")
+        for side in ("before", "now") for a in amounts]) for run, rows in (("before", sums.where(~F.col("late"))), ("now", sums))]
+    both = runs[0].union(runs[1]).groupBy(*INVOICE_MONTH).agg(*[
+        F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in runs[0].columns if c not in INVOICE_MONTH])
+    moved = [F.abs(F.col(f"{a}_now") - F.col(f"{a}_before")) > 0.01 for a in amounts]
+    return both.withColumn("changed", moved[0] | moved[1])
+
+
+def statement_changes(restated: DataFrame, segments: DataFrame, last_reported: str | _dt.date = "2024-06",
+                      segment: str = "reinsurer_segment") -> DataFrame:
+    """Premium of reported months and segments before and now, where an invoice changed."""
+    amounts = ("written_before", "written_now", "earned_before", "earned_now")
+    reported = restated.where(F.col("month") <= F.lit(parse_month(last_reported)))
+    return reported.join(segments, "policy_number", "left").groupBy("month", segment).agg(
+        F.count_if("changed").alias("changed_invoices"), *[F.sum(a).alias(a) for a in amounts]).where("changed_invoices > 0")
+
+
 def policy_exposure(led_net: DataFrame) -> DataFrame:
     """Written, net written and earned exposure per ``(policy_period_id, month)``."""
     return (led_net.groupBy("policy_period_id", "month")
@@ -365,3 +397,14 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
 def reconciliation_drilldown(invoices: DataFrame, offenders: DataFrame, keys: list[str]) -> DataFrame:
     """Invoice rows behind every offender, for a person to inspect."""
     return invoices.join(offenders.select(*keys).distinct(), keys, "left_semi")
+
+
+def fault_records(faulty: DataFrame, invoices: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Every invoice row and quote of the policies behind ``faulty`` periods, as stored, listed under each such period."""
+    records = invoices.select(
+        "policy_number", F.lit("invoice").alias("source"), F.col("invoice_id").cast("string").alias("record_id"),
+        F.col("update_time").alias("recorded_at"), F.col("premium_ht_to_insurer").alias("premium"),
+        F.col("policy_period_effective_date").alias("start_date"), F.col("policy_period_bound_date").alias("bound_date"),
+    ).distinct().union(quotes.select("policy_number", F.lit("quote"), "job_number", "submission_created_at", "total_premium_rpt",
+                                     "period_start", "bind_date"))
+    return faulty.select("policy_period_id", "policy_number").join(records, "policy_number").select("policy_period_id", *records.columns)

@@ -30,12 +30,12 @@ HISTORY_EXEMPT_PROFILES = ("young", "no_history")
 QUOTE_FIELDS = ("policy_risk_profile", "md_crm_coefficient", "sd_driver_id", "ph_email")
 
 
-def bound_policy_quotes(quotes: DataFrame) -> DataFrame:
-    """Per policy number of a bound quote: profile fields of its latest bound quote."""
+def bound_policy_quotes(quotes: DataFrame, fields: tuple[str, ...] = QUOTE_FIELDS) -> DataFrame:
+    """Per policy number of a bound quote: ``fields`` of its latest bound quote."""
     b = quotes.where(is_bound("period_status") & F.col("policy_number").isNotNull())
     g = b.groupBy("policy_number").agg(
-        F.max_by(F.struct(*QUOTE_FIELDS), F.struct("submission_created_at", "job_number")).alias("q"))
-    return g.select("policy_number", *[F.col(f"q.{c}").alias(c) for c in QUOTE_FIELDS])
+        F.max_by(F.struct(*fields), F.struct("submission_created_at", "job_number")).alias("q"))
+    return g.select("policy_number", *[F.col(f"q.{c}").alias(c) for c in fields])
 
 
 def document_base(documents: DataFrame, quotes: DataFrame, issued: DataFrame) -> DataFrame:
@@ -104,3 +104,23 @@ def document_status(documents: DataFrame, quotes: DataFrame, issued: DataFrame,
     """Every document of a bound policy with deadline, validation, requirement and pending counts."""
     base = document_base(documents, quotes, issued)
     return with_pending(with_required(with_validated(base, envelopes))).withColumns(deadline_columns(run_date))
+
+
+# Types that a policy may need, as named on letters to customers.
+REQUESTED_TYPES = ("Driver's licence", "Vehicle registration certificate", "Signed contract", "Insurance history statement",
+                   "Second driver's licence")
+
+
+def missing_documents(quotes: DataFrame, documents: DataFrame, envelopes: DataFrame, run_date: _dt.date = RUN_DATE) -> DataFrame:
+    """Required documents that a bound policy still lacks, also those that nobody has asked for yet.
+
+    The documents to expect follow from the policy alone; those on file are then
+    looked up by policy and type.
+    """
+    expected = bound_policy_quotes(quotes, (*QUOTE_FIELDS, "period_start")).withColumn(
+        "document_type", F.explode(F.array(*map(F.lit, REQUESTED_TYPES)))).where(required_expr()).withColumn("_type", text_key("document_type"))
+    on_file = documents.groupBy("policy_number", text_key("document_type").alias("_type")).agg(
+        F.count("*").alias("document_rows"), F.max(F.when(text_key("document_status") == "validated", "validated")).alias("document_status"))
+    found = with_validated(expected.join(on_file, ["policy_number", "_type"], "left"), envelopes)
+    return found.where(~F.col("validated")).withColumns(deadline_columns(run_date)).select(
+        "policy_number", "document_type", F.coalesce("document_rows", F.lit(0)).alias("document_rows"), "deadline", "days_left")

@@ -120,3 +120,35 @@ def ultimate_claims(claims: DataFrame) -> DataFrame:
         F.col("month").alias("occurrence_month"), "age", F.col("reported").cast("long").alias("reported_count"),
         "ultimate_count", (F.col("ultimate_count") - F.col("reported")).alias("late_count"),
         "reported_cost", "ultimate_cost")
+
+
+FACTS = {"earned_years": "double", "earned_premium": "double", "claim_count": "long", "claim_cost": "double"}
+
+
+def policy_facts(policies: DataFrame, exposure: DataFrame, allocated: DataFrame, claims: DataFrame,
+                 calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
+    """Time on risk, earned premium and claims of every policy number, in the calendar's months.
+
+    A number among the ``policies`` or on a claim has a row, whether or not it has any of them.
+    """
+    month = F.trunc("claim_date", "month")
+    dated = F.coalesce(month.between(F.lit(calendar.first_month), F.lit(calendar.last_month)), F.lit(False))
+    sources = (
+        policies.select("policy_number"),
+        exposure.select("policy_number", (F.col("days") / DAYS_PER_YEAR).alias("earned_years")),
+        allocated.select("policy_number", "earned_premium"),
+        distinct_claims(claims).select(F.col("policy_name").alias("policy_number"), dated.cast("long").alias("claim_count"),
+                                       F.when(dated, F.col("cost")).alias("claim_cost")))
+    stacked = None
+    for df in sources:
+        stacked = df if stacked is None else stacked.unionByName(df, allowMissingColumns=True)
+    return stacked.groupBy("policy_number").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast(t).alias(c) for c, t in FACTS.items()])
+
+
+def experience_by_factor(facts: DataFrame, factors: tuple[str, ...]) -> DataFrame:
+    """Frequency, average cost, pure premium and loss ratio of every value of every factor, from one pass over the policies."""
+    long = facts.select(*FACTS, F.explode(F.array(*[F.struct(F.lit(f).alias("dimension"), F.col(f).alias("value")) for f in factors])).alias("f"))
+    cells = long.groupBy("f.dimension", "f.value").agg(*[F.sum(c).alias(c) for c in FACTS])
+    years, premium, count, cost = (F.col(c) for c in FACTS)
+    return cells.select("dimension", "value", *FACTS, ratio(count, years).alias("frequency"), ratio(cost, count).alias("mean_cost"),
+                        ratio(cost, years).alias("pure_premium"), ratio(cost, premium, PREMIUM_TOLERANCE).alias("loss_ratio"))

@@ -372,3 +372,55 @@ def approx_distinct_prospects(quotes: DataFrame) -> DataFrame:
     per = q.groupBy("quote_date", "channel", "prospect_id").agg(F.count(F.lit(1)).alias("n"))
     return per.groupBy("quote_date", "channel").agg(
         F.sum("n").alias("quotes"), F.count(F.lit(1)).alias("prospects"))
+
+
+def leads_by_channel(quotes: DataFrame, as_of: _dt.date | str = AS_OF) -> DataFrame:
+    """Funnel by channel, risk profile and recency with all their totals, empty cells included.
+
+    A comparison site hands over a lead as a named quote; an organic visitor is
+    one by viewing a price, counted once per prospect.
+    """
+    profile = F.when(F.col("policy_risk_profile").isin(*Q.PROFILES), F.col("policy_risk_profile")).otherwise("other")
+    rows = weighted_quotes(quotes, as_of).select(
+        "channel", profile.alias("profile"), "bucket", "w_called", "w_viewed", "bound",
+        F.when(F.col("channel") == "aggregator", F.col("lead").cast("double")).otherwise(F.col("w_viewed")).alias("lead"))
+    axes = {"channel": "all", "profile": "total", "bucket": "total"}
+    sums = {"weighted_quotes": F.sum("w_called"), "weighted_views": F.sum("w_viewed"), "leads": F.sum("lead")}
+    cells = rows.cube(*axes).agg(F.grouping_id().alias("level"), F.count("*").alias("quotes"), *[v.alias(k) for k, v in sums.items()],
+                                 F.count_if("bound").alias("sales"))
+    # A bit of the level is set for each axis that a row sums over, the first axis having the highest.
+    cells = cells.withColumns({a: F.when(F.col("level").bitwiseAND(4 >> i) > 0, total).otherwise(F.col(a))
+                               for i, (a, total) in enumerate(axes.items())}).drop("level")
+    grid = quotes.sparkSession.createDataFrame([(c, p, b) for c in CHANNELS for p in ("total", *Q.PROFILES) for b in ("total", *BUCKETS)],
+                                               "channel string, profile string, bucket string")
+    return grid.join(cells, list(axes), "left").na.fill(0)
+
+
+def footprint_rows(quotes: DataFrame, catalog: DataFrame, as_of: _dt.date | str = AS_OF, test_share: float = 0.2) -> DataFrame:
+    """Whether a prospect was shown a price, with the rating factors of each of its quotes and no personal data.
+
+    All quotes of a prospect agree on ``price_shown`` and ``sample`` and share a
+    ``weight`` of 1.  The sample follows from the prospect alone, so it holds as
+    the table grows.
+    """
+    kept = kept_quotes(quotes, as_of).withColumn("prospect_id", Q.prospect_key())
+    prospects = kept.groupBy("prospect_id").agg(F.max(flag("has_formulas")).alias("price_shown"), (1 / F.count("*")).alias("weight"))
+    rated = Q.with_rule_flags(kept.join(prospects, "prospect_id"), catalog)
+    return rated.select(
+        "job_number", "price_shown", "weight", Q.holdout_label(F.concat(F.lit("footprint "), "prospect_id"), test_share).alias("sample"),
+        F.floor(F.datediff("quote_date", F.lit(Q.LAUNCH_DATE)) / 7).cast("int").alias("week_since_launch"),
+        "policy_risk_profile", "driver_age", "licence_years", "vehicle_age", "weight_power_ratio", "any_rule")
+
+
+LAG_EVENTS = ("viewed", "lead", "bound")
+
+
+def prospect_lags(quotes: DataFrame) -> DataFrame:
+    """One row per prospect and event that any of its quotes reached, with the days from its first to its last quote."""
+    q = with_quote_date(quotes).withColumns(Q.funnel_flag_columns()).withColumn("prospect_id", Q.prospect_key())
+    prospects = q.groupBy("prospect_id").agg(
+        F.array_compact(F.array(*[F.when(F.max(e), F.lit(e)) for e in LAG_EVENTS])).alias("events"),
+        F.datediff(F.max("quote_date"), F.min("quote_date")).alias("lag"),
+        F.max("not_yet_bought").cast("int").alias("not_yet_bought"), F.max("anonymous").cast("int").alias("anonymous"),
+        F.count("*").alias("quote_count"))
+    return prospects.select(F.explode("events").alias("event"), "lag", "not_yet_bought", "anonymous", "quote_count")

@@ -120,3 +120,59 @@ def pending_conversions(kept: DataFrame, coef: dict[str, float], as_of: _dt.date
     ``kept`` carries ``quote_date`` and the funnel flags.
     """
     return kept.select("job_number", *[v.alias(k) for k, v in pending_columns(coef, as_of).items()])
+
+
+def _normal_equations(cells: DataFrame, features: tuple[str, ...], beta: dict[str, np.ndarray]) -> dict[str, tuple]:
+    """Value, gradient and curvature of each event's log likelihood at its ``beta``, summed up by the tasks."""
+    x = [F.lit(1.0), *[F.col(f).cast("double") for f in features]]
+    coefficient = F.element_at(F.create_map(*[F.lit(v) for e, b in beta.items() for v in (e, b.tolist())]), F.col("event"))
+    eta = reduce(lambda a, b: a + b, [coefficient[i] * v for i, v in enumerate(x)])
+    rows = cells.where(F.col("event").isin(*beta)).select("event", F.array(*x).alias("x"), "n", "days", eta.alias("eta")) \
+        .withColumn("expected", F.col("n") * F.exp("eta"))
+    k = range(len(x))
+    sums = rows.groupBy("event").agg(
+        F.sum(F.col("expected") - F.col("days") * F.col("eta")).alias("value"),
+        F.array(*[F.sum((F.col("expected") - F.col("days")) * F.col("x")[i]) for i in k]).alias("gradient"),
+        F.array(*[F.sum(F.col("expected") * F.col("x")[i] * F.col("x")[j]) for i in k for j in k]).alias("curvature"))
+    return {r.event: (r.value, np.array(r.gradient), np.array(r.curvature).reshape(len(x), -1)) for r in sums.collect()}
+
+
+def fit_event_lags(lags: DataFrame, features: tuple[str, ...], alpha: float = 1.0, tolerance: float = 1e-9) -> DataFrame:
+    """Poisson regression of ``lag`` (days) on any numeric ``features``, one model for each ``event``.
+
+    Newton's method: each pass over the data adds up every model's gradient and
+    curvature, so only a few numbers per event reach the driver.  The objective is
+    that of ``solve_poisson``.  Returns ``factor`` (exp of the coefficient) per ``event`` and
+    ``term``, with the training rows and the share of deviance explained, null if all lags are equal.
+    Rows with a null lag or feature are left out.
+    """
+    lag = F.col("lag").cast("double")
+    cells = lags.dropna(subset=["event", "lag", *features]).groupBy("event", *features).agg(
+        F.count("*").alias("n"), F.sum(lag).alias("days"), F.sum(F.when(lag > 0, lag * F.log(lag)).otherwise(0.0)).alias("log_days")).persist()
+    totals = {r.event: r for r in cells.groupBy("event").agg(*[F.sum(c).alias(c) for c in ("n", "days", "log_days")]).collect()}
+    penalty = np.array([0.0] + [alpha] * len(features))
+    best = {e: np.array([math.log(t.days / t.n)] + [0.0] * len(features)) for e, t in totals.items() if t.days > 0}
+    value, step = dict.fromkeys(best, math.inf), {e: np.zeros_like(b) for e, b in best.items()}
+    open_events = set(best)
+    while open_events:
+        found = _normal_equations(cells, features, {e: best[e] - step[e] for e in open_events})
+        for e, (likelihood, gradient, curvature) in found.items():
+            tried, n = best[e] - step[e], totals[e].n
+            new = likelihood / n + 0.5 * (penalty * tried * tried).sum()
+            if math.isfinite(new) and new <= value[e] + 1e-12 * abs(new):
+                best[e], value[e] = tried, new
+                step[e] = np.linalg.solve(curvature / n + np.diag(penalty), gradient / n + penalty * tried)
+            else:
+                step[e] = step[e] / 2
+            if np.abs(step[e]).max() < tolerance:
+                open_events.discard(e)
+    cells.unpersist()
+    rows = []
+    for e, t in totals.items():
+        score, factors = None, [0.0] + [1.0] * len(features)  # without any lag the mean is 0
+        if e in best:
+            flat = t.log_days - t.days * math.log(t.days / t.n)
+            left = t.log_days - t.days + (value[e] - 0.5 * (penalty * best[e] ** 2).sum()) * t.n
+            score, factors = (float(1 - left / flat) if flat > 1e-9 * t.days else None), np.exp(best[e]).tolist()
+        rows += [(e, term, f, t.n, score) for term, f in zip(("intercept", *features), factors)]
+    return lags.sparkSession.createDataFrame(rows, "event string, term string, factor double, n_rows long, score double")

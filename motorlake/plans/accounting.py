@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from motorlake.operators import accounting as acc
+from motorlake.operators import consistency
 from motorlake.sources.tables import read_table
 
 
@@ -72,6 +73,18 @@ def reconcile_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return acc.reconcile_invoices(acc.ledger(_invoices(spark, data_dir)))
 
 
+def policy_fault_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invoices and quotes behind every policy period that earns more than was written."""
+    inv = _invoices(spark, data_dir)
+    return acc.fault_records(acc.reconcile_policies(acc.ledger(inv)), inv, read_table(spark, data_dir, "quotes"))
+
+
+def policy_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Policies on which quotes, invoices, issued policies, documents and claims disagree."""
+    return consistency.policy_issues(*[read_table(spark, data_dir, t) for t in (
+        "quotes", "invoices", "issued_policies", "policy_documents", "claims")])
+
+
 def invoice_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per invoice, latest update winning."""
     return acc.invoice_current_state(_invoices(spark, data_dir))
@@ -364,3 +377,44 @@ FROM led GROUP BY month
 UNION ALL
 SELECT NULL, sum(wp), sum(ep), sum(we), sum(ee), (SELECT input_premium FROM ctl) FROM led
 """
+
+POLICY_FAULT_DRILLDOWN_SQL = "WITH faulty AS (" + RECONCILE_POLICIES_SQL + """)
+SELECT f.policy_period_id, r.* FROM faulty f JOIN (
+  SELECT DISTINCT policy_number, 'invoice' AS source, invoice_id::VARCHAR AS record_id, update_time AS recorded_at,
+         premium_ht_to_insurer AS premium, policy_period_effective_date AS start_date, policy_period_bound_date AS bound_date
+  FROM invoices
+  UNION ALL SELECT policy_number, 'quote', job_number, submission_created_at, total_premium_rpt, period_start, bind_date FROM quotes
+) r USING (policy_number)
+"""
+
+POLICY_CONSISTENCY_SQL = """
+WITH b AS (SELECT policy_number, count(*) AS n FROM quotes WHERE lower(trim(period_status)) = 'bound' AND policy_number IS NOT NULL GROUP BY 1),
+i AS (SELECT policy_number, count(DISTINCT (invoice_id, update_time)) AS n FROM invoices GROUP BY 1),
+s AS (SELECT policy_number, 1 AS n FROM issued_policies GROUP BY 1),
+d AS (SELECT policy_number, count(*) AS n FROM policy_documents GROUP BY 1),
+c AS (SELECT policy_name AS policy_number, count(DISTINCT claim_id) AS n FROM claims GROUP BY 1)
+SELECT policy_number, 'not_invoiced' AS issue, n AS records FROM b ANTI JOIN i USING (policy_number)
+UNION ALL SELECT policy_number, 'not_issued', n FROM b ANTI JOIN s USING (policy_number)
+UNION ALL SELECT policy_number, 'no_documents', n FROM b ANTI JOIN d USING (policy_number)
+UNION ALL SELECT policy_number, 'invoice_unbound', n FROM i ANTI JOIN b USING (policy_number)
+UNION ALL SELECT policy_number, 'issued_unbound', n FROM s ANTI JOIN b USING (policy_number)
+UNION ALL SELECT policy_number, 'document_unbound', n FROM d ANTI JOIN b USING (policy_number)
+UNION ALL SELECT policy_number, 'claim_unbound', n FROM c ANTI JOIN b USING (policy_number)
+"""
+
+# Premium of the invoices known on two dates, side by side.
+STATEMENT_CHANGES_SQL = """
+WITH before AS (""" + ALLOCATE_PREMIUM_SQL.replace("FROM invoices", "FROM invoices WHERE update_time < DATE '2024-07-01'") + """),
+now AS (""" + ALLOCATE_PREMIUM_SQL.replace("FROM invoices", "FROM invoices WHERE update_time < DATE '2025-01-01'") + """),
+seg AS (
+  SELECT policy_number, reinsurer_segment FROM quotes WHERE policy_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) = 1
+), x AS (
+  SELECT policy_number, month, coalesce(b.written_premium, 0) AS wb, coalesce(n.written_premium, 0) AS wn,
+         coalesce(b.earned_premium, 0) AS eb, coalesce(n.earned_premium, 0) AS en
+  FROM before b FULL JOIN now n USING (policy_number, invoice_number, month) WHERE month < DATE '2024-07-01'
+)
+SELECT month, reinsurer_segment, count(*) FILTER (abs(wn - wb) > 0.01 OR abs(en - eb) > 0.01) AS changed_invoices,
+       sum(wb) AS written_before, sum(wn) AS written_now, sum(eb) AS earned_before, sum(en) AS earned_now
+FROM x LEFT JOIN seg USING (policy_number) GROUP BY ALL HAVING changed_invoices > 0
+"""

@@ -56,6 +56,11 @@ def document_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(*DOCUMENT_STATUS_COLUMNS)
 
 
+def missing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Required documents that each bound policy still lacks, asked for or not."""
+    return D.missing_documents(*[read_table(spark, data_dir, t) for t in ("quotes", "policy_documents", "esign_envelopes")])
+
+
 _BASE_SQL = """
 WITH q AS (
   SELECT policy_number, policy_risk_profile, md_crm_coefficient, sd_driver_id, ph_email FROM (
@@ -119,3 +124,23 @@ SELECT document_id, policy_number, required AND NOT coalesce(validated, false) A
          AS pending_in_policy
 FROM f
 """
+
+MISSING_DOCUMENTS_SQL = """
+WITH q AS (
+  SELECT *, lower(trim(ph_email)) AS e FROM quotes WHERE lower(trim(period_status)) = 'bound' AND policy_number IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY submission_created_at DESC, job_number DESC) = 1
+), wanted AS (
+  SELECT *, unnest(['Driver''s licence', 'Vehicle registration certificate', 'Signed contract'] || CASE WHEN coalesce(
+           lower(trim(policy_risk_profile)) IN ('young', 'no_history') AND md_crm_coefficient = 1, false) THEN [] ELSE ['Insurance history statement'] END
+         || CASE WHEN sd_driver_id IS NULL THEN [] ELSE ['Second driver''s licence'] END) AS document_type
+  FROM q
+), filed AS (
+  SELECT policy_number, lower(trim(replace(replace(document_type, '’', ''''), '‘', ''''))) AS t, count(*) AS n,
+         coalesce(bool_or(lower(trim(document_status)) = 'validated'), false) AS ok
+  FROM policy_documents GROUP BY 1, 2
+), signed AS (SELECT DISTINCT lower(trim(recipient_email)) AS e FROM esign_envelopes WHERE lower(trim(envelope_status)) = 'completed')
+SELECT w.policy_number, document_type, coalesce(n, 0) AS document_rows, CAST(period_start + INTERVAL 55 DAY AS DATE) AS deadline,
+       CAST(date_diff('day', DATE '2024-06-30', CAST(period_start + INTERVAL 55 DAY AS DATE)) AS INTEGER) AS days_left
+FROM wanted w LEFT JOIN filed f ON w.policy_number = f.policy_number AND lower(document_type) = t
+WHERE NOT coalesce(ok, false) AND NOT (document_type = 'Signed contract' AND e IS NOT NULL AND e IN (SELECT e FROM signed WHERE e IS NOT NULL))
+"""

@@ -49,6 +49,16 @@ def fit_conversion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_model(_q(spark, data_dir))
 
 
+def event_lag_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days prospects keep quoting until they see a price, become a lead or buy, and what that depends on."""
+    return LG.fit_event_lags(FN.prospect_lags(_q(spark, data_dir)), ("not_yet_bought", "anonymous", "quote_count"))
+
+
+def leads_by_channel(spark: SparkSession, data_dir: str, as_of: str = "2024-06-30") -> DataFrame:
+    """Funnel by channel, risk profile and recency, leads measured the way each channel produces them."""
+    return FN.leads_by_channel(_q(spark, data_dir), as_of)
+
+
 def pending_frame(quotes: DataFrame, as_of: _dt.date) -> DataFrame:
     coef = LG.coefficients(lag_model(quotes))
     kept = FN.kept_quotes(quotes, as_of).withColumns(Q.funnel_flag_columns())

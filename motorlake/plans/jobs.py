@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from motorlake.operators import accounting as A
 from motorlake.operators import claims as C
+from motorlake.operators import experience as E
 from motorlake.operators import funnel as FN
 from motorlake.operators import market as M
 from motorlake.operators import matching as K
@@ -300,3 +301,44 @@ def vehicle_catalogue_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     write_parquet(Q.vehicle_quarantine(cat), os.path.join(out, "quarantine"))
     write_parquet(Q.vehicle_features(cat), os.path.join(out, "features"))
     return spark.read.parquet(os.path.join(out, "features"))
+
+
+def statement_changes_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, previous: str = "2024-06-30",
+                          current: str = "2024-12-31", last_reported: str = "2024-06") -> DataFrame:
+    """Restatement: how invoices that arrived or changed since the previous run moved months already reported.
+
+    Writes the changed invoices with both runs' amounts, and the changes per
+    month and segment, which it returns.
+    """
+    out = job_dir(spark, "statement_changes", data_dir, out_dir)
+    sums = A.sums_by_run(read_table(spark, data_dir, "invoices"), FN.parse_date(previous), FN.parse_date(current))
+    write_parquet(sums, os.path.join(out, "premium_sums"))
+    write_parquet(A.restated_invoices(spark.read.parquet(os.path.join(out, "premium_sums"))), os.path.join(out, "restated_invoices"))
+    restated = spark.read.parquet(os.path.join(out, "restated_invoices"))
+    publish(spark, restated.where("changed").drop("changed"), out, "changed_invoices")
+    changes = A.statement_changes(restated, A.latest_segment(read_table(spark, data_dir, "quotes")), last_reported)
+    return publish(spark, changes, out, "changes")
+
+
+def experience_study_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Experience of every rating factor's values, for setting the next tariff.
+
+    Writes one row per policy with its exposure, premium, claims and factors;
+    the claims whose policy has no invoice; and the study, which it returns.
+    """
+    out = job_dir(spark, "experience_study", data_dir, out_dir)
+    invoices, quotes, claims = (read_table(spark, data_dir, t) for t in ("invoices", "quotes", "claims"))
+    factors = (*Q.BAND_COLUMNS, "policy_risk_profile")
+    rated = C.latest_policy_quote(Q.risk_band_columns(quotes), factors)
+    facts = E.policy_facts(invoices, E.exposure_months(A.policy_terms(invoices)), A.premium_from_sums(A.premium_sums(invoices)), claims)
+    write_parquet(facts.join(rated, "policy_number", "left"), os.path.join(out, "policies"))
+    write_parquet(C.distinct_claims(claims).join(invoices.select(F.col("policy_number").alias("policy_name")), "policy_name", "left_anti"),
+                  os.path.join(out, "claims_without_invoice"))
+    return publish(spark, E.experience_by_factor(spark.read.parquet(os.path.join(out, "policies")), factors), out, "study")
+
+
+def footprint_model_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = "2024-06-30") -> DataFrame:
+    """Export for modelling which quotes get a price, written as CSV for the modelling tool."""
+    out = job_dir(spark, "footprint_model", data_dir, out_dir)
+    rows = FN.footprint_rows(read_table(spark, data_dir, "quotes"), read_table(spark, data_dir, "vehicle_catalog"), as_of)
+    return publish(spark, rows, out, "extract")
