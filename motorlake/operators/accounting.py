@@ -394,6 +394,21 @@ def invoice_current_state(invoices: DataFrame) -> DataFrame:
                     "r.invoice_amount", "r.update_time", "versions")
 
 
+def invoice_states(invoices: DataFrame) -> DataFrame:
+    """Each invoice row as the state of its invoice: its values, and the times of its updates."""
+    return invoices.select("invoice_id", "invoice_number", "policy_number", "premium_ht_to_insurer", "invoice_amount", "update_time",
+                           F.array("update_time").alias("updates")).distinct()
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """One state per invoice: the latest update's values, and the times of all updates."""
+    values = [c for c in states.columns if c not in ("invoice_id", "updates")]
+    g = states.groupBy("invoice_id").agg(
+        F.max_by(F.struct(*values), F.struct("update_time", *[c for c in values if c != "update_time"])).alias("r"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("updates")))).alias("updates"))
+    return g.select("invoice_id", *[f"r.{c}" for c in values], "updates")
+
+
 def reconciliation_drilldown(invoices: DataFrame, offenders: DataFrame, keys: list[str]) -> DataFrame:
     """Invoice rows behind every offender, for a person to inspect."""
     return invoices.join(offenders.select(*keys).distinct(), keys, "left_semi")

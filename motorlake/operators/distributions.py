@@ -132,12 +132,16 @@ def histogram(df: DataFrame, measure: str, series_col: str | None = None, bins:
                     F.coalesce("count", F.lit(0)).cast("long").alias("count"))
 
 
+KERNEL_REACH = 8
+
+
 def density_by(df: DataFrame, group: str, variables=DENSITY_VARIABLES, points: int = GRID_POINTS) -> DataFrame:
     """Gaussian kernel density per (group, variable) on ``points`` grid points over each variable's bounds.
 
     Values outside the bounds are dropped first; the bandwidth is Scott's rule
     ``factor * sample std * n^(-1/5)``.  Point ``i`` (1-based) sits at
-    ``lower + (i - 1) * (upper - lower) / (points - 1)``.
+    ``lower + (i - 1) * (upper - lower) / (points - 1)``.  A value counts at the
+    points within KERNEL_REACH bandwidths; beyond, its kernel is 0 to 14 digits.
     """
     items = [F.named_struct(F.lit("variable"), F.lit(name), F.lit("value"), F.col(name).cast("double"),
                             F.lit("lo"), F.lit(lo), F.lit("hi"), F.lit(hi), F.lit("f"), F.lit(f))
@@ -154,17 +158,21 @@ def density_by(df: DataFrame, group: str, variables=DENSITY_VARIABLES, points: i
         stats.select(*keys, "h", "lo", "hi").alias("s"),
         (F.col(f"v.{group}").eqNullSafe(F.col(f"s.{group}"))) & (F.col("v.variable") == F.col("s.variable")))
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    pts = vals.select(F.col(f"v.{group}").alias(group), F.col("v.variable").alias("variable"), "value", "h", "lo",
-                      "hi", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    reach = KERNEL_REACH * F.col("h")
+    first = F.greatest(F.ceil((F.col("value") - reach - F.col("lo")) / step).cast("int") + 1, F.lit(1))
+    last = F.least(F.floor((F.col("value") + reach - F.col("lo")) / step).cast("int") + 1, F.lit(points))
+    pts = vals.where((F.col("h") > 0) & (first <= last)).select(
+        F.col(f"v.{group}").alias(group), F.col("v.variable").alias("variable"), "value", "h", "lo", "hi",
+        F.explode(F.sequence(first, last)).alias("point"))
     x = F.col("lo") + (F.col("point") - 1) * step
     kernel = F.exp(F.lit(-0.5) * F.pow((x - F.col("value")) / F.col("h"), 2)) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
-    sums = pts.withColumn("x", x).groupBy(group, "variable", "point", "x").agg(F.sum(kernel).alias("ksum"))
-    out = sums.alias("k").join(stats.select(*keys, "n", "h").alias("s"),
-                               F.col(f"k.{group}").eqNullSafe(F.col(f"s.{group}"))
-                               & (F.col("k.variable") == F.col("s.variable")))
-    return out.select(F.col(f"k.{group}").alias(group), F.col("k.variable").alias("variable"),
-                      F.col("point").cast("int").alias("point"), "x",
-                      F.when(F.col("h") > 0, F.col("ksum") / F.col("n")).alias("density"))
+    sums = pts.withColumn("x", x).groupBy(group, "variable", "point").agg(F.sum(kernel).alias("ksum"))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points)))).withColumn("x", x)
+    out = grid.alias("s").join(sums.alias("k"), F.col(f"k.{group}").eqNullSafe(F.col(f"s.{group}"))
+                               & (F.col("k.variable") == F.col("s.variable")) & (F.col("k.point") == F.col("s.point")), "left")
+    return out.select(F.col(f"s.{group}").alias(group), F.col("s.variable").alias("variable"),
+                      F.col("s.point").cast("int").alias("point"), "x",
+                      F.when(F.col("h") > 0, F.coalesce("ksum", F.lit(0.0)) / F.col("n")).alias("density"))
 
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)

@@ -24,9 +24,10 @@ from motorlake.operators import funnel as FN
 from motorlake.operators import market as M
 from motorlake.operators import matching as K
 from motorlake.operators import quotes as Q
+from motorlake.operators.upsert import upsert
 from motorlake.plans import documents as PD
 from motorlake.plans import funnel as PF
-from motorlake.sources.sinks import CSV_OPTIONS, path_exists, work_dir, write_csv, write_parquet, write_partitioned
+from motorlake.sources.sinks import CSV_OPTIONS, work_dir, write_csv, write_parquet, write_partitioned
 from motorlake.sources.tables import SCHEMAS, read_table
 
 
@@ -80,19 +81,14 @@ def reinsurer_statement_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def merge_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the invoices into a stored table of invoice versions; returns each invoice's current row.
+    """Merge the invoices into a stored table with one current row per invoice, the latest update winning; returns it.
 
-    Only versions that the table lacks are added, so rows may be applied again
-    and in any order or batches.
+    Rows may be applied again, and in any order or batches.  A small batch reads
+    and rewrites only the buckets that hold its invoices.
     """
-    table = os.path.join(job_dir(spark, "invoice_table", data_dir, out_dir), "versions")
-    new = read_table(spark, data_dir, "invoices").select(
-        "invoice_id", "invoice_number", "policy_number", "premium_ht_to_insurer", "invoice_amount", "update_time").distinct()
-    stored = spark.read.schema(new.schema)
-    if path_exists(spark, table):
-        new = new.subtract(stored.parquet(table))
-    new.write.mode("append").parquet(table)
-    return A.invoice_current_state(stored.parquet(table))
+    table = os.path.join(job_dir(spark, "invoice_table", data_dir, out_dir), "current")
+    stored = upsert(A.invoice_states(read_table(spark, data_dir, "invoices")), table, "invoice_id", A.latest_states)
+    return stored.withColumn("versions", F.size("updates").cast("long")).drop("updates")
 
 
 def fraud_screening_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

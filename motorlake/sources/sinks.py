@@ -37,6 +37,11 @@ def _matches(spark: SparkSession, pattern: str) -> list:
     return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or [])
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match ``pattern``, sorted."""
+    return sorted(str(found.getPath()) for found in _matches(spark, pattern))
+
+
 def path_exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches ``pattern``, in whatever store its scheme names."""
     return bool(_matches(spark, pattern))

@@ -127,7 +127,7 @@ def test_merged_invoices_keep_the_latest_update_in_any_order(spark, tmp_path):
     for name in ("a", "b", "a"):
         got = merge_invoices(spark, f"file://{tmp_path}/{name}", f"file://{tmp_path}/table")
     assert {r["invoice_id"]: (r["premium_ht_to_insurer"], r["versions"]) for r in got.collect()} == {1: (20.0, 2), 2: (100.0, 1)}
-    assert spark.read.parquet(f"file://{tmp_path}/table/versions").count() == 3
+    assert got.count() == 2
 
 
 def test_each_invoice_of_a_period_weighs_the_same_in_its_exposure(spark):

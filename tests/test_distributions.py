@@ -45,3 +45,18 @@ def test_profile_counts(spark, odd_dir):
     assert p["account_id"]["distinct"] == q.select("account_id").distinct().count()
     assert p["previous_claims"]["min_value"] is None
     assert p["md_crm_coefficient"]["mean"] == pytest.approx(q.agg(F.avg("md_crm_coefficient")).first()[0])
+
+
+def test_density_equals_the_full_sum_of_kernels(spark):
+    rng = np.random.default_rng(4)
+    rows = [(g, float(v)) for g in ("a", None) for v in rng.normal(1, 0.5, 500)] + [("one", 1.0), ("same", 2.0), ("same", 2.0), ("a", 9.0), ("a", None)]
+    got = DS.density_by(spark.createDataFrame(rows, "g string, v double"), "g", (("v", 0.0, 3.0, 0.1),), 50).toPandas()
+    assert len(got) == 4 * 50
+    grid = np.linspace(0, 3, 50)
+    for g in ("a", None):
+        v = np.array([x for k, x in rows if k == g and x is not None and 0 <= x <= 3])
+        h = 0.1 * v.std(ddof=1) * len(v) ** -0.2
+        want = np.exp(-0.5 * ((grid[:, None] - v) / h) ** 2).sum(axis=1) / (len(v) * h * np.sqrt(2 * np.pi))
+        own = got[got.g.isna() if g is None else got.g == g].sort_values("point")
+        assert np.allclose(own.density, want, rtol=0, atol=1e-9) and np.allclose(own.x, grid)
+    assert got[got.g.isin(["one", "same"])].density.isna().all()
