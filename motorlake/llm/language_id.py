@@ -6,8 +6,10 @@ small enough to go to every task.  Scoring gathers the matrix rows of a text's
 trigrams with numpy and adds them up.
 
 The most likely language may still be the wrong one, as a text can be in none of
-those learnt.  That shows in its fit, the mean log probability of its trigrams,
-which unlike the score does not grow with the text.
+those learnt.  That shows in its fit: how much better the language explains the
+text than random letters do.  Only trigrams that the language has can raise it, and
+others lower it by a bounded amount, so prose of another style than the training texts
+still fits.
 """
 
 from __future__ import annotations
@@ -26,20 +28,16 @@ from motorlake.llm.words import WINDOW, slices
 
 SLOTS = 1 << 16
 UNKNOWN = "und"
-CHANCE = -np.log(SLOTS)  # the fit of a model that knows nothing
-LENIENCY = 8.0  # over the root of the number of trigrams: about two standard errors of the mean
+RANDOM_TRIGRAMS = 26**3
+LEAST_FIT = -3.0  # random letters explain the text e^3, about 20, times better
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``languages`` and, for each trigram slot and language, the log of the slot's share, after a row of priors.
-
-    ``least_fit`` has the fit below which a text is taken to be in another language.
-    """
+    """``languages`` and, for each trigram slot, what a trigram adds to each language's log probability and then to its fit."""
     languages: list[str]
     weights: np.ndarray
     priors: np.ndarray
-    least_fit: np.ndarray
 
 
 @lru_cache(maxsize=1)
@@ -77,51 +75,6 @@ def trigram_slots(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         carry_codes, carry_text = c[-2:], t[-2:]
 
 
-def _fit(total: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """Mean log probability of ``n`` trigrams, raised for short texts, whose mean says little."""
-    return total / n + LENIENCY / np.sqrt(n)
-
-
-def _least_fit(sample: DataFrame, languages: list[str], counts: np.ndarray, smoothing: float) -> np.ndarray:
-    """For each language the least fit to expect, learnt from texts scored as if the model had not seen them.
-
-    It lies three times as far below the median as the fit that 999 in 1,000
-    texts reach, so that odd texts stay, but not below that of chance.
-    """
-    shared = sample.sparkSession.sparkContext.broadcast((counts, np.log((counts + smoothing) / (counts + smoothing).sum(axis=0))))
-    column = {k: i for i, k in enumerate(languages)}
-
-    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, weights = shared.value
-        sums = known.sum(axis=0)
-        for b in batches:
-            texts = b.column("text").to_pylist()
-            langs = np.array([column[k] for k in b.column("lang").to_pylist()], np.int64)
-            for s in slices(texts):
-                parts = [np.unique(text * SLOTS + slot, return_counts=True) for slot, text in trigram_slots(texts[s])]
-                cells, at = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-                if not len(cells):
-                    continue
-                times = np.bincount(at, np.concatenate([k for _, k in parts]))
-                text, slot = cells // SLOTS, cells % SLOTS
-                first = np.flatnonzero(np.diff(text, prepend=-1))
-                n, own = np.add.reduceat(times, first), langs[s][text]
-                others = sums[own] - np.repeat(n, np.diff(first, append=len(text)))
-                logs = weights[slot]
-                logs[np.arange(len(slot)), own] = np.log((known[slot, own] - times + smoothing) / (others + smoothing * SLOTS))
-                total = np.add.reduceat(logs * times[:, None], first, axis=0)
-                right = total.argmax(axis=1) == own[first]
-                yield pa.RecordBatch.from_arrays([pa.array(own[first][right]), pa.array(_fit(total.max(axis=1), n)[right])],
-                                                 names=["lang", "fit"])
-
-    out = np.full(len(languages), CHANCE)
-    for r in sample.mapInArrow(fits, "lang long, fit double").groupBy("lang") \
-            .agg(F.percentile("fit", F.array(F.lit(0.001), F.lit(0.5))).alias("fit")).collect():
-        low, middle = r.fit
-        out[r.lang] = max(middle - 3 * (middle - low), CHANCE)
-    return out
-
-
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
           rows_per_language: int = 20_000, smoothing: float = 0.5) -> LanguageModel:
     """Fit on rows whose language is not null; an empty table gives a model without languages.
@@ -136,7 +89,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     sizes = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0), np.zeros(0))
+        return LanguageModel([], np.zeros((SLOTS, 0), np.float32), np.zeros(0))
     share = F.create_map(*[F.lit(x) for k in languages for x in (k, rows_per_language / sizes[k])])
     some = saved(rows.where(F.pmod("hash", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
                  .dropDuplicates(["lang", "hash"]).select("text", "lang"), "language_sample")
@@ -157,18 +110,19 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
     counts = np.zeros(SLOTS * len(languages))
     counts[found["cell"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
     counts = counts.reshape(len(languages), SLOTS).T
-    least_fit = _least_fit(some, languages, counts, smoothing)
+    # Half of a text's trigrams may come from anywhere, so that an unknown one costs log 2 at most.
+    gains = np.log(0.5 + 0.5 * RANDOM_TRIGRAMS * counts / counts.sum(axis=0).clip(1))
     counts = counts + smoothing
-    weights = np.log(counts / counts.sum(axis=0)).astype(np.float32)
-    return LanguageModel(languages, weights, np.full(len(languages), -np.log(len(languages))), least_fit)
+    weights = np.concatenate([np.log(counts / counts.sum(axis=0)), gains], axis=1).astype(np.float32)
+    return LanguageModel(languages, weights, np.full(len(languages), -np.log(len(languages))))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Every row of ``docs`` with ``lang_pred``, ``score`` and ``fit`` in place of columns so named.
 
     ``score`` is the posterior probability of the predicted language, given that
-    the text is in one of the model's.  ``fit`` tells whether it is: below 0 its
-    trigrams are rarer than in any text of that language.  A text that is null or
+    the text is in one of the model's.  ``fit`` tells whether it is: the log of how many times
+    likelier the text is in that language than as random letters.  A text that is null or
     has no letter is ``und`` with score 0 and no fit, as is every text if the model
     knows no language; of equally likely languages the first by name wins.
     """
@@ -182,21 +136,22 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        names = np.array([*m.languages, UNKNOWN], object)
+        names, k = np.array([*m.languages, UNKNOWN], object), len(m.languages)
         for b in batches:
             texts = [t or "" for t in b.column(at).to_pylist()]
             best, score, fit = np.full(len(texts), len(m.languages)), np.zeros(len(texts)), np.zeros(len(texts))
             for s in slices(texts) if m.languages else ():
-                total, seen = np.tile(m.priors, (s.stop - s.start, 1)), np.zeros(s.stop - s.start, np.int64)
+                total, seen = np.tile(np.append(m.priors, np.zeros(k)), (s.stop - s.start, 1)), np.zeros(s.stop - s.start, bool)
                 for slot, text in trigram_slots(texts[s]):
                     if len(text):
                         first = np.flatnonzero(np.diff(text, prepend=-1))
                         total[text[first]] += np.add.reduceat(m.weights[slot], first, axis=0, dtype=np.float64)
-                        seen[text[first]] += np.diff(first, append=len(text))
+                        seen[text[first]] = True
+                total, gain = total[:, :k], total[:, k:]
                 top, likely = total.max(axis=1, keepdims=True), total.argmax(axis=1)
                 best[s] = np.where(seen, likely, len(m.languages))
                 score[s] = np.where(seen, 1 / np.exp(total - top).sum(axis=1), 0.0)
-                fit[s] = _fit(top[:, 0] - m.priors[likely], np.maximum(seen, 1)) - m.least_fit[likely]
+                fit[s] = gain[np.arange(len(gain)), likely]
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, pa.array(names[best].tolist(), pa.string()), pa.array(score),
                  pa.array(fit, mask=best == len(m.languages))],
@@ -206,10 +161,11 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text",
-                    languages: list[str] | None = None, min_fit: float = 0.0) -> DataFrame:
+                    languages: list[str] | None = None, min_fit: float = LEAST_FIT) -> DataFrame:
     """The rows of ``docs``, columns unchanged, whose language is known and, if given, among ``languages``.
 
-    A short text that fits two languages alike stays.
+    A text of any style stays if it is in one of them, as does a short text that fits two alike or is too short to tell.
+    Languages closely related to a known one may stay too.
     """
     wanted = (F.col("lang_pred") != UNKNOWN) & (F.col("fit") >= min_fit)
     if languages is not None:

@@ -1,6 +1,10 @@
 """Language identification: held-out accuracy, trigram windows, odd rows."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from motorlake.llm import language_id, words
@@ -51,9 +55,18 @@ def test_texts_in_other_languages_are_dropped(spark, data_root):
              "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler.",
              "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。",
              "qzxv kjwq pfgh zzxq wvbn mqpl xkcd jhgf trwq plmk vbxz qqwj kkzx"]  # the last is made up of random letters
-    known = ["la", "The", "All human beings are born free and equal in dignity and rights.",
-             "Alle Menschen sind frei und gleich an Würde und Rechten geboren."]
+    known = ["la", "The", "Pfff", "All human beings are born free and equal in dignity and rights.",
+             "We hold these truths to be self-evident, that all men are created equal.",
+             "Yesterday I bought two tickets for the concert but my friend got sick so we stayed home and watched a movie",
+             "To install the package, run the setup script and check that your variables point to the right directory.",
+             "Alle Menschen sind frei und gleich an Würde und Rechten geboren.",
+             "Gestern habe ich zwei Karten für das Konzert gekauft, aber mein Freund wurde krank, also blieben wir zu Hause",
+             "Tous les êtres humains naissent libres et égaux en dignité et en droits.",
+             "Hier, j'ai acheté deux billets pour le concert, mais mon ami est tombé malade et nous sommes restés à la maison",
+             "Todos los seres humanos nacen libres e iguales en dignidad y derechos.",
+             "Ayer compré dos entradas para el concierto, pero mi amigo se enfermó y nos quedamos en casa viendo una película"]
     for repeat in (1, 50):
+        known = [t for t in known if repeat == 1 or t != "Pfff"]  # one word is too little to tell, fifty are not
         rows = spark.createDataFrame(list(enumerate(" ".join([t] * repeat) for t in other + known)), "doc_id long, text string")
         kept = {r.doc_id for r in language_id.keep_identified(rows, model).collect()}
         assert kept == set(range(len(other), len(other + known)))
@@ -61,10 +74,25 @@ def test_texts_in_other_languages_are_dropped(spark, data_root):
     assert language_id.keep_identified(docs, model).count() == lettered.count()
 
 
+def test_scores_equal_a_plain_computation(spark):
+    learnt = [("the cat sat on the mat", "en"), ("le chat est sur le tapis", "fr"), ("die Katze", "de")]
+    texts = ["the chat", "Le mat est die"]
+    trigrams = lambda t: [w[i:i + 3] for w in [f" {t.lower()} "] for i in range(len(w) - 2) if w[i + 1] != " "]
+    counts = {lang: Counter(trigrams(t)) for t, lang in learnt}
+    got = language_id.identify(spark.createDataFrame([(t,) for t in texts], "text string"),
+                               language_id.train(spark.createDataFrame(learnt, "text string, lang string"))).collect()
+    for t, r in zip(texts, got):
+        logs = {k: sum(math.log((c[g] + 0.5) / (c.total() + 0.5 * language_id.SLOTS)) for g in trigrams(t)) for k, c in counts.items()}
+        best = max(logs, key=logs.get)
+        fit = sum(math.log(0.5 + 0.5 * 26**3 * counts[best][g] / counts[best].total()) for g in trigrams(t))
+        assert r.lang_pred == best and r.score == pytest.approx(1 / sum(math.exp(v - logs[best]) for v in logs.values()), rel=1e-4)
+        assert r.fit == pytest.approx(fit, rel=1e-4)
+
+
 def test_copies_of_a_text_count_once(spark):
     rows = [(f"word{chr(97 + i % 26)} number {chr(97 + i // 26)}", "en") for i in range(300)] + [("le chat", "fr")]
     once = spark.createDataFrame(rows, "text string, lang string")
     copied = spark.createDataFrame(rows + rows[:3] * 500, "text string, lang string")
     for limit in (100, 20_000):
         a, b = (language_id.train(d, rows_per_language=limit) for d in (once, copied))
-        assert np.array_equal(a.weights, b.weights) and np.array_equal(a.least_fit, b.least_fit)
+        assert np.array_equal(a.weights, b.weights)
