@@ -3,8 +3,8 @@
 A byte-pair tokenizer that splits words before it merges gives a word the same
 ids wherever it stands.  ``encode`` therefore deals the documents into blocks,
 lists the distinct words of each block, encodes every distinct word of the
-corpus once, sends the ids back to the blocks that hold the word and puts them
-together by position.  Texts are shuffled once, compressed; the other shuffles
+corpus once (of each terabyte, so that no row grows without end), sends the ids
+back to the blocks that hold the word and puts them together by position.  Texts are shuffled once, compressed; the other shuffles
 carry distinct words only.  ``decode`` joins ids to the pieces of the
 vocabulary, which is small and fixed.
 
@@ -38,6 +38,8 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
                "\u2028\u2029\u202f\u205f\u3000")
 SPACE, LETTER, NUMBER, OTHER, SPECIAL = range(5)
+# Text of one block, and for how many blocks at most a word is encoded and sent out in one row.
+BLOCK_BYTES, BLOCKS_PER_WORD = 16 << 20, 1 << 16
 
 
 def read_tokenizer(path: str) -> str:
@@ -208,21 +210,27 @@ def _pack_words(words: list[str], ids: list[np.ndarray]) -> tuple[bytes, bytes,
             zip_.compress(np.concatenate([ids[i] for i in order]).astype("<i4").tobytes()))
 
 
+def blocks_for(text_bytes: int) -> int:
+    """The number of blocks that texts of this size are dealt to."""
+    return -(-text_bytes // BLOCK_BYTES)
+
+
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
            blocks: int | None = None, decoded: bool = False) -> DataFrame:
     """``id_col`` and ``ids`` (array<int>) of every row, as the tokenizer encodes the whole text.
 
     No special tokens are added; those written in a text get their ids.  A null
     or empty text has no ids.  Rows that repeat an id are each encoded.
-    ``blocks`` (by default the session's number of shuffle partitions) should
-    give blocks of some tens of megabytes, as a task holds one at a time.
+    A task holds one of the ``blocks`` at a time; by default there are enough of
+    them for BLOCK_BYTES of text each, and as many as shuffle partitions at least.
     ``decoded`` adds what ``decode`` would, without another pass over the ids.
     """
     spec = read_tokenizer(tokenizer)
-    blocks = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = blocks or max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                           blocks_for(docs.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0))
     kind = docs.schema[id_col].dataType.simpleString()
     dealt = packed_texts(docs, id_col, text_col) \
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
+        .withColumn("block", F.pmod(F.xxhash64("id", "packed"), F.lit(blocks)).cast("int")).repartition(blocks, "block")
 
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         specials = load_tokenizer(spec)[1]
@@ -283,7 +291,8 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         return pa.table(columns)
 
     table = dealt.mapInArrow(list_words, "word string, block int") \
-        .groupBy("word").agg(F.collect_list("block").alias("blocks")) \
+        .groupBy("word", F.expr(f"block div {BLOCKS_PER_WORD}")).agg(F.collect_list("block").alias("blocks")) \
+        .select("word", "blocks") \
         .mapInArrow(encode_each, "block int, words binary, counts binary, word_ids binary")
     return dealt.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
         place, f"`{id_col}` {kind}, ids array<int>" + ", decoded string" * decoded)

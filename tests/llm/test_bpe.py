@@ -52,6 +52,21 @@ def test_empty_table_and_clashing_columns(spark, path):
     assert sorted(len(r.ids) for r in bpe.encode(docs, path, blocks=2).collect()) == [2, 2]
 
 
+def test_blocks_follow_the_size_of_the_texts(spark, path, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(bpe, "BLOCKS_PER_WORD", 4)
+    dealt = []
+    monkeypatch.setattr(bpe, "blocks_for", lambda n, own=bpe.blocks_for: dealt.append((n, own(n))) or own(n))
+    # Rows without an id are spread by their texts, and words that many blocks share keep their ids.
+    texts = [f"the cat number {i} saw the dog" for i in range(900)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    got = sorted(r.ids for r in bpe.encode(docs, path).collect())
+    size = sum(map(len, texts))
+    assert dealt == [(size, -(-size // 1000))]
+    tok = Tokenizer.from_file(path)
+    assert got == sorted(tok.encode(t, add_special_tokens=False).ids for t in texts)
+
+
 def test_refuses_other_tokenizers():
     with pytest.raises(ValueError):
         bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
