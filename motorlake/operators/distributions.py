@@ -182,7 +182,8 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per top-level column: rows, nulls, distinct non-null values, min, max (as text) and mean.
 
     List and map columns are profiled by nulls only.  Min and max use the
-    column's own ordering; distinct counts are exact.
+    column's own ordering.  Distinct values are all counted, by digests of 128
+    bits that each task reduces to different ones before they are shuffled.
     """
     fields = df.schema.fields
     simple = [f for f in fields if not isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType))]
@@ -205,10 +206,13 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.lit("mean"), F.col(f"m{i}").cast("double") if is_simple and isinstance(f.dataType, _NUMERIC)
             else F.lit(None).cast("double")))
     summary = wide.select(F.col("_rows").alias("rows"), F.explode(F.array(*rows)).alias("r")).select("rows", "r.*")
+    # Two hashes with different seeds, 128 bits in all, stand for a value of any length.
     values = df.select(F.explode(F.array(*[
-        F.named_struct(F.lit("column_name"), F.lit(f.name), F.lit("v"), F.col(f"`{f.name}`").cast("string"))
-        for f in simple])).alias("kv")).select("kv.column_name", "kv.v").where(F.col("v").isNotNull())
-    distinct = values.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+        F.when(F.col(f"`{f.name}`").isNotNull(), F.struct(
+            F.lit(i).alias("i"), F.xxhash64(f"`{f.name}`").alias("h1"), F.xxhash64(F.lit(1), f"`{f.name}`").alias("h2")))
+        for i, f in enumerate(simple)])).alias("v")).where("v IS NOT NULL").select("v.*")
+    name = F.element_at(F.array(*[F.lit(f.name) for f in simple]), F.col("i") + 1)
+    distinct = values.distinct().groupBy("i").agg(F.count(F.lit(1)).alias("distinct")).select(name.alias("column_name"), "distinct")
     j = summary.join(distinct, "column_name", "left")
     is_simple = F.col("column_name").isin(*[f.name for f in simple])
     return j.select("column_name", "rows", "nulls",

@@ -28,7 +28,7 @@ from motorlake.operators.upsert import upsert
 from motorlake.plans import documents as PD
 from motorlake.plans import funnel as PF
 from motorlake.sources.sinks import CSV_OPTIONS, work_dir, write_csv, write_parquet, write_partitioned
-from motorlake.sources.tables import SCHEMAS, read_table
+from motorlake.sources.tables import SCHEMAS, TARIFF_FILE, read_files_by_key, read_table
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
@@ -179,11 +179,17 @@ def production_report_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(os.path.join(out, "cohort_conversion"))
 
 
-def market_position_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Market positioning: one row per request for analysts, written as CSV."""
+def market_position_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        tariff_files: dict[str, str] | None = None) -> DataFrame:
+    """Market positioning: one row per request for analysts, written as CSV.
+
+    The pricing engine exports one CSV file (or folder) per cover, without a
+    column for it: ``tariff_files`` maps each cover's code to its path.  Without
+    them the tariffs come from the ``carrier_tariffs`` table.
+    """
     out = job_dir(spark, "market_position", data_dir, out_dir)
-    pos = M.positions(M.request_facts(read_table(spark, data_dir, "market_offers")),
-                      read_table(spark, data_dir, "carrier_tariffs"))
+    tariffs = read_files_by_key(spark, tariff_files, TARIFF_FILE) if tariff_files else read_table(spark, data_dir, "carrier_tariffs")
+    pos = M.positions(M.request_facts(read_table(spark, data_dir, "market_offers")), tariffs)
     result = M.market_position(pos)
     return publish(spark, result, out, "positions")
 

@@ -70,6 +70,9 @@ CARRIER_TARIFFS = _struct(
     ("pp_damage", DB), ("pp_driver", DB), ("message", S), ("priced_at", TS),
 )
 
+# A tariff file holds one cover, so it has no column for it.
+TARIFF_FILE = T.StructType([f for f in CARRIER_TARIFFS if f.name != "cover"])
+
 POLICY_DOCUMENTS = _struct(
     ("document_id", L), ("policy_number", S), ("period_start", D), ("document_type", S),
     ("document_status", S), ("document_sent_at", TS), ("document_received_at", TS),

@@ -47,6 +47,14 @@ def test_profile_counts(spark, odd_dir):
     assert p["md_crm_coefficient"]["mean"] == pytest.approx(q.agg(F.avg("md_crm_coefficient")).first()[0])
 
 
+def test_profile_counts_distinct_values_of_every_type(spark):
+    rows = [(1, "a", 0.0, None, [1]), (1, "b" * 10_000, -0.0, None, [2]), (None, "", float("nan"), None, None),
+            (2, "a", float("nan"), None, [1]), (2, None, 1.5, None, [1])]
+    df = spark.createDataFrame(rows, "`a.b` long, s string, d double, none string, l array<int>")
+    got = {r["column_name"]: (r["nulls"], r["distinct"]) for r in DS.profile_columns(df).collect()}
+    assert got == {"a.b": (1, 2), "s": (1, 3), "d": (0, 3), "none": (5, 0), "l": (1, None)}
+
+
 def test_density_equals_the_full_sum_of_kernels(spark):
     rng = np.random.default_rng(4)
     rows = [(g, float(v)) for g in ("a", None) for v in rng.normal(1, 0.5, 500)] + [("one", 1.0), ("same", 2.0), ("same", 2.0), ("a", 9.0), ("a", None)]

@@ -5,8 +5,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from motorlake.plans.jobs import market_position_job
 from motorlake.sources.sinks import write_csv
-from motorlake.sources.tables import CARRIER_TARIFFS, read_csv, read_files_by_key, read_table
+from motorlake.sources.tables import TARIFF_FILE, read_csv, read_files_by_key, read_table
 from tests.compare import assert_same
 
 
@@ -17,12 +18,13 @@ def test_tariff_files_per_cover_round_trip(spark, sf_dir):
     for cover in ("TP", "TPF", "CMP"):
         paths[cover] = os.path.join(work, f"tariffs_{cover}")
         write_csv(t.where(F.col("cover") == cover).drop("cover"), paths[cover])
-    schema = type(CARRIER_TARIFFS)([f for f in CARRIER_TARIFFS.fields if f.name != "cover"])
-    back = read_files_by_key(spark, paths, schema, key="cover")
+    back = read_files_by_key(spark, paths, TARIFF_FILE, key="cover")
     # CSV text cannot tell an empty message from a missing one; both come back null.
     want = t.where(F.col("cover").isin("TP", "TPF", "CMP")).withColumn(
         "message", F.when(F.col("message") != "", F.col("message")))
     assert_same(back.select(t.columns), want.toPandas())
+    prices = market_position_job(spark, sf_dir, os.path.join(work, "from_files"), tariff_files=paths)
+    assert_same(prices, market_position_job(spark, sf_dir, os.path.join(work, "from_table")).toPandas())
 
 
 def test_semicolon_csv(spark, sf_dir):
