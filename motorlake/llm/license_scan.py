@@ -33,7 +33,7 @@ class Phrase:
 NAMES = [Phrase("gpl", "gnu general public license"), Phrase("apache", "apache license"),
          Phrase("cc-by", "cc by"), Phrase("mit", "mit license")]
 
-# Opening words of common licences and of the notices that name them.
+# Names and versions of common licences, and the terms by which their texts are known.
 NOTICES = [
     Phrase("gpl-3.0", "gnu general public license version 3", ("general public license", "3")),
     Phrase("gpl-2.0", "gnu general public license version 2", ("general public license", "2")),
@@ -44,6 +44,17 @@ NOTICES = [
            ("free of charge", "obtaining a copy")),
     Phrase("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            ("source and binary forms", "are permitted")),
+    Phrase("bsd-3-clause", "nor the names of its contributors may be used to endorse or promote products derived from this "
+           "software without specific prior written permission", ("endorse or promote products derived from this software",)),
+    Phrase("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+           "granted provided that the above copyright notice and this permission notice appear in all copies",
+           ("with or without fee is hereby granted", "appear in all copies")),
+    Phrase("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and "
+           "to alter it and redistribute it freely", ("granted to anyone", "alter it and redistribute it freely")),
+    Phrase("unlicense", "this is free and unencumbered software released into the public domain",
+           ("unencumbered software", "public domain")),
+    Phrase("cc0-1.0", "cc0 1 0 universal"), Phrase("epl", "eclipse public license"),
+    Phrase("bsl-1.0", "boost software license version 1 0", ("boost software license", "1 0")),
     Phrase("mpl-2.0", "mozilla public license version 2 0", ("mozilla public license", "2 0")),
     Phrase("cc-by-nc", "cc by nc"), Phrase("cc-by-sa", "cc by sa"), Phrase("cc-by-nd", "cc by nd"),
     Phrase("cc-by", "creative commons attribution"),

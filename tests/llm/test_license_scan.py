@@ -36,3 +36,23 @@ def test_notices_allow_small_changes_but_not_in_mandatory_words(spark):
     got = {r.doc_id: (r.labels, round(r.score, 2)) for r in scan_licenses(docs, notices=long).collect()}
     assert got == {0: (["bsd"], 0.93), 1: ([], 0.0), 2: ([], 0.0)}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_terms_of_licences_that_are_not_named(spark):
+    texts = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,\n"
+        "provided that the above copyright notice and this permission notice appear in all copies.": "isc",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it\n"
+        " * and redistribute it freely, subject to the following restrictions:": "zlib",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "CC0 1.0 Universal": "cc0-1.0",
+        "Eclipse Public License - v 2.0": "epl",
+        "Boost Software License - Version 1.0 - August 17th, 2003": "bsl-1.0",
+        "Neither the name of ACME nor the names of its contributors may be used to endorse or promote products derived from\n"
+        "this software without specific prior written permission.": "bsd-3-clause",
+        "Permission to use this software was granted to anyone who asked, with or without a fee.": "",
+        "The names of its contributors appear in all copies of the book, now in the public domain.": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: ",".join(r.labels) for r in scan_licenses(docs).collect()}
+    assert got == dict(enumerate(texts.values()))
