@@ -36,10 +36,14 @@ from motorlake.sources.sinks import is_folder, path_exists, write_parquet
 from motorlake.sources.tables import SCHEMAS, table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A table read as a file stream: the ``name.parquet`` folder, or the file of that name."""
+def table_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A table read as a file stream: the ``name.parquet`` folder, or the file of that name.
+
+    Files that wait are read together, up to about ``batch_bytes`` in a batch: every batch has a fixed
+    cost (its tasks' reports, a pass over joined tables), so their number must not follow that of the files.
+    """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

@@ -48,3 +48,12 @@ def test_claims_watch_and_funnel_streams(spark, odd_dir):
     assert funnel.groupBy().sum("quotes").first()[0] == spark.read.parquet(
         os.path.join(odd_dir, "quotes.parquet")).count()
     shutil.rmtree(work)
+
+
+def test_waiting_files_are_read_in_one_batch(spark, odd_dir, tmp_path):
+    data = str(tmp_path / "data")
+    _split_copy(odd_dir, "claims", data, 5)
+    shutil.copy(os.path.join(odd_dir, "quotes.parquet"), os.path.join(data, "quotes.parquet"))
+    S.claims_watch_stream(spark, data, str(tmp_path / "cw"))
+    for job in ("cw",):
+        assert [p.name for p in (tmp_path / job / "progress" / "commits").glob("[0-9]*")] == ["0"]
