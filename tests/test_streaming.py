@@ -53,7 +53,8 @@ def test_claims_watch_and_funnel_streams(spark, odd_dir):
 def test_waiting_files_are_read_in_one_batch(spark, odd_dir, tmp_path):
     data = str(tmp_path / "data")
     _split_copy(odd_dir, "claims", data, 5)
-    shutil.copy(os.path.join(odd_dir, "quotes.parquet"), os.path.join(data, "quotes.parquet"))
+    _split_copy(odd_dir, "quotes", data, 5)
     S.claims_watch_stream(spark, data, str(tmp_path / "cw"))
-    for job in ("cw",):
+    S.quote_funnel_stream(spark, data, str(tmp_path / "qf"))
+    for job in ("cw", "qf"):
         assert [p.name for p in (tmp_path / job / "progress" / "commits").glob("[0-9]*")] == ["0"]
