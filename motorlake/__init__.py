@@ -12,4 +12,4 @@ document compliance.  Sub-packages:
 * ``streaming`` -- incremental versions of three jobs on Structured Streaming
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -8,9 +8,10 @@ the function returns once every available file is processed
 default is a stable folder per input and library version under the shared
 checkpoint folder, so a new library version starts from a fresh state.
 
-* ``quote_funnel_stream``: daily quote/view/sale counts per channel.  No
-  watermark: a late quote updates its own day however late it arrives; the
-  state holds one row per (day, channel).
+* ``quote_funnel_stream``: daily quote/view/sale counts per channel.  Each
+  batch stores the counts of its own rows per (day, channel) and the result
+  adds them up, so a late quote updates its own day however late it arrives
+  and replaying a batch after a failure rewrites the same files.
 * ``invoice_ledger_stream``: each batch stores the sums of its own rows per
   invoice and month; the ledger adds them up.  Earlier rows are never read
   again, a new copy or version of an invoice changes that invoice's months
@@ -57,22 +58,28 @@ def _run(writer) -> None:
 
 
 def quote_funnel_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Daily quotes, views and sales per channel, maintained as quotes arrive."""
+    """Daily quotes, views and sales per channel, maintained as quotes arrive.
+
+    The counts are plain files instead of stream state: every task of a stateful stream reports on every
+    state partition, which sends the driver the square of their number with each batch.
+    """
     out = job_dir(spark, f"quote_funnel_stream-v{__version__}", data_dir, out_dir)
+    progress, counts, result = (os.path.join(out, name) for name in ("progress", "counts", "result"))
+    if path_exists(spark, os.path.join(progress, "state")):
+        raise ValueError(f"{out} holds the progress of an earlier version, which kept its counts elsewhere: use a new folder")
     flags = Q.funnel_flag_columns()
-    counts = (table_stream(spark, data_dir, "quotes")
-              .select(Q.quote_date().alias("quote_date"), flags["channel"].alias("channel"),
-                      flags["viewed"].alias("viewed"), flags["bound"].alias("bound"))
-              .groupBy("quote_date", "channel")
-              .agg(F.count(F.lit(1)).alias("quotes"), F.count_if("viewed").alias("viewed"),
-                   F.count_if("bound").alias("bound")))
-    result = os.path.join(out, "result")
-
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        write_parquet(batch, result)  # complete mode: the batch is the whole current result
-
-    _run(counts.writeStream.outputMode("complete").foreachBatch(publish)
-         .option("checkpointLocation", os.path.join(out, "progress")))
+    quotes = table_stream(spark, data_dir, "quotes").select(
+        Q.quote_date().alias("quote_date"), flags["channel"].alias("channel"),
+        flags["viewed"].alias("viewed"), flags["bound"].alias("bound"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        write_parquet(batch.groupBy("quote_date", "channel")
+                           .agg(F.count(F.lit(1)).alias("quotes"), F.count_if("viewed").alias("viewed"),
+                                F.count_if("bound").alias("bound")), os.path.join(counts, f"batch={batch_id}"))
+        write_parquet(spark.read.parquet(counts).groupBy("quote_date", "channel")
+                           .agg(*(F.sum(c).alias(c) for c in ("quotes", "viewed", "bound"))), result)
+
+    _run(quotes.writeStream.foreachBatch(add).option("checkpointLocation", progress))
     return spark.read.parquet(result)
 
 

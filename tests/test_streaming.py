@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from motorlake.plans import accounting as PA
 from motorlake.plans import claims as PC
@@ -58,3 +59,23 @@ def test_waiting_files_are_read_in_one_batch(spark, odd_dir, tmp_path):
     S.quote_funnel_stream(spark, data, str(tmp_path / "qf"))
     for job in ("cw", "qf"):
         assert [p.name for p in (tmp_path / job / "progress" / "commits").glob("[0-9]*")] == ["0"]
+
+
+def test_funnel_stream_adds_late_quotes_without_stream_state(spark, odd_dir, tmp_path):
+    data, late, out = str(tmp_path / "data"), str(tmp_path / "late"), tmp_path / "out"
+    _split_copy(odd_dir, "quotes", data, 2)
+    _split_copy(odd_dir, "quotes", late, 2)
+    os.remove(os.path.join(late, "quotes.parquet", "part-1.parquet"))
+    whole = S.quote_funnel_stream(spark, data, str(tmp_path / "whole")).toPandas()
+    S.quote_funnel_stream(spark, late, str(out))
+    shutil.copy(os.path.join(data, "quotes.parquet", "part-1.parquet"), os.path.join(late, "quotes.parquet"))
+    for _ in range(2):  # the second run finds nothing new
+        assert_same(S.quote_funnel_stream(spark, late, str(out)), whole)
+    # Tasks of a stateful stream report on all of its partitions to the driver.
+    assert not (out / "progress" / "state").exists()
+
+
+def test_funnel_stream_refuses_progress_without_its_counts(spark, odd_dir, tmp_path):
+    (tmp_path / "progress" / "state").mkdir(parents=True)
+    with pytest.raises(ValueError, match="earlier version"):
+        S.quote_funnel_stream(spark, odd_dir, str(tmp_path))
