@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -43,17 +43,22 @@ BLOCK_BYTES, BLOCKS_PER_WORD = 16 << 20, 1 << 16
 
 
 def read_tokenizer(path: str) -> str:
-    """The tokenizer file's JSON, which the tasks get by value; raises ValueError if its kind is not supported."""
+    """The tokenizer file's JSON, which the tasks get by value; raises ValueError if its kind is not supported.
+
+    It is changed to take words as ``distinct_words`` gives them, normalised and cut, with white space between them.
+    """
     with open(path, encoding="utf-8") as f:
-        text = f.read()
-    spec = json.loads(text)
+        spec = json.load(f)
     steps = [s["type"] for s in (spec.get("normalizer") or {}).get("normalizers", [])]
     pattern = [s["pattern"].get("Regex") for s in (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
                if s["type"] == "Split"]
     if steps != ["NFC", "Replace", "Lowercase"] or pattern != [WORD_PATTERN] \
             or spec["model"].get("end_of_word_suffix") != WORD_END:
         raise ValueError(f"{path}: not a lower-casing word tokenizer with word ends")
-    return text
+    steps = spec["pre_tokenizer"]["pretokenizers"]
+    spec["normalizer"] = None
+    spec["pre_tokenizer"]["pretokenizers"] = [{"type": "WhitespaceSplit"} if s["type"] == "Split" else s for s in steps]
+    return json.dumps(spec)
 
 
 @lru_cache(maxsize=2)
@@ -96,8 +101,10 @@ def bpe_words(codes: np.ndarray, special: tuple[int, ...] = ()) -> tuple[np.ndar
     return cuts[:-1][word], cuts[1:][word]
 
 
-def distinct_words(texts: list[str], specials: dict[str, int]) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """The distinct words of ``texts``, the number of the word at each position, and each text's bounds."""
+def hashed_words(texts: list[str], specials: dict[str, int]) \
+        -> tuple[np.ndarray, Callable[[np.ndarray], list[str]], np.ndarray, np.ndarray]:
+    """Hashes of the distinct words of ``texts``, a function that spells the words of given numbers, the number of
+    the word at each position, and each text's bounds.  The hash of a special token is its id."""
     marks: dict[str, str] = {}
     for token in specials:
         if any(token in t for t in texts):
@@ -111,17 +118,32 @@ def distinct_words(texts: list[str], specials: dict[str, int]) -> tuple[list[str
     number, found = pd.factorize(hashes)
     first = np.empty(len(found), np.int64)
     first[number[::-1]] = np.arange(len(number))[::-1]
-    words = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-    return [marks.get(w, w) for w in words] if marks else words, number, text_bounds(texts, starts)
+
+    def spell(numbers: np.ndarray) -> list[str]:
+        at = first[numbers]
+        words = [joined[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())]
+        return [marks.get(w, w) for w in words] if marks else words
+
+    if marks:  # the sign that stands for a token differs between calls
+        for i, word in enumerate(spell(np.arange(len(found)))):
+            if word in specials:
+                found[i] = specials[word]
+    return found, spell, number, text_bounds(texts, starts)
+
+
+def distinct_words(texts: list[str], specials: dict[str, int]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of ``texts``, the number of the word at each position, and each text's bounds."""
+    found, spell, number, bounds = hashed_words(texts, specials)
+    return spell(np.arange(len(found))), number, bounds
 
 
 def encode_words(words: list[str], spec: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of each word, one after another, and their bounds; ``words`` come from ``distinct_words``."""
     tok, specials, ends = load_tokenizer(spec)
     ids, sizes = [np.empty(0, np.int64)], [np.zeros(1, np.int64)]
-    for i in range(0, len(words), 1000):
-        some = words[i:i + 1000]
-        got = np.array(tok.encode(" ".join(some), add_special_tokens=False).ids, np.int64)
+    for i in range(0, len(words), 250):
+        some = words[i:i + 250]
+        got = np.array(tok.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, np.int64)
         last = np.flatnonzero(ends[got])
         if len(last) == len(some) and specials.keys().isdisjoint(some):
             size = np.diff(last, prepend=-1)
@@ -133,27 +155,51 @@ def encode_words(words: list[str], spec: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(ids), np.cumsum(np.concatenate(sizes))
 
 
-_known: dict[str, bytes] = {}
+class KnownWords:
+    """Ids of the words that a worker has met, in its earlier texts and tasks too; forgotten beyond about ``most`` words."""
+
+    def __init__(self, spec: str, most: int = 800_000):
+        self.spec, self.most = spec, most
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.rows = np.empty(0, np.uint64), np.empty(0, np.int64)  # ascending hashes, and places in ``cuts``
+        self.ids, self.cuts = np.empty(0, np.int32), np.zeros(1, np.int64)
+
+    def look_up(self, hashes: np.ndarray, spell: Callable[[np.ndarray], list[str]]) \
+            -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and where in them those of each word start and how many they are; takes what ``hashed_words`` gives."""
+        if len(self.hashes) > self.most:
+            self._forget()
+        order = np.argsort(hashes)
+        wanted = hashes[order]
+        at = np.searchsorted(self.hashes, wanted)
+        new = np.append(self.hashes, np.uint64(0))[at] != wanted
+        new |= at == len(self.hashes)
+        if new.any():
+            ids, cuts = encode_words(spell(order[new]), self.spec)
+            self.rows = np.insert(self.rows, at[new], len(self.cuts) - 1 + np.arange(len(cuts) - 1))
+            self.hashes = np.insert(self.hashes, at[new], wanted[new])
+            self.cuts = np.concatenate([self.cuts, self.cuts[-1] + cuts[1:]])
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            at += np.cumsum(new) - new
+        row = np.empty(len(hashes), np.int64)
+        row[order] = self.rows[at]
+        return self.ids, self.cuts[row], self.cuts[row + 1] - self.cuts[row]
 
 
-def known_words(words: list[str], spec: str, most: int = 800_000) -> tuple[np.ndarray, np.ndarray]:
-    """As ``encode_words``, but remembers up to about ``most`` words for the worker's next texts and tasks."""
-    if len(_known) > most:
-        _known.clear()
-    new = [w for w in words if w not in _known]
-    ids, cuts = encode_words(new, spec)
-    raw, cuts = ids.astype("<i4").tobytes(), (4 * cuts).tolist()
-    _known.update(zip(new, [raw[a:z] for a, z in zip(cuts, cuts[1:])]))
-    each = [_known[w] for w in words]
-    return np.frombuffer(b"".join(each), "<i4"), np.cumsum([0, *map(len, each)]) // 4
+@lru_cache(maxsize=1)
+def known_words(spec: str) -> KnownWords:
+    """What this worker remembers of the tokenizer's words."""
+    return KnownWords(spec)
 
 
-def place_ids(number: np.ndarray, bounds: np.ndarray, ids: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+def place_ids(number: np.ndarray, bounds: np.ndarray, ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """Lists of ids per text: the ids of each position's word, in order."""
-    size = np.diff(cuts)[number]
+    size = sizes[number]
     total = np.zeros(len(number) + 1, np.int64)
     np.cumsum(size, out=total[1:])
-    at = np.arange(total[-1]) + np.repeat(cuts[:-1][number] - total[:-1], size)
+    at = np.arange(total[-1]) + np.repeat(starts[number] - total[:-1], size)
     return pa.ListArray.from_arrays(pa.array(total[bounds], pa.int32()), pa.array(ids[at], pa.int32()))
 
 
@@ -281,10 +327,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         for s in slices(plain):
             found, number, bounds = distinct_words(plain[s], specials)
             at = np.fromiter((row[w] for w in found), np.int64, len(found))
-            size = np.diff(cuts)[at]
-            own = np.concatenate([[0], np.cumsum(size)]).astype(np.int64)
-            ids = flat[np.arange(own[-1]) + np.repeat(cuts[at] - own[:-1], size)]
-            out.append(place_ids(number, bounds, ids, own))
+            out.append(place_ids(number, bounds, flat, cuts[at], np.diff(cuts)[at]))
         columns = {id_col: texts.column("id"), "ids": pa.chunked_array(out, pa.list_(pa.int32()))}
         if decoded:
             columns["decoded"] = pa.chunked_array([_pieces(spec).join(x) for x in out], pa.string())

@@ -1,5 +1,6 @@
 """Encoding through distinct words against the tokenizer itself, and decoding back."""
 
+import json
 import os
 import random
 
@@ -67,6 +68,35 @@ def test_blocks_follow_the_size_of_the_texts(spark, path, monkeypatch):
     assert got == sorted(tok.encode(t, add_special_tokens=False).ids for t in texts)
 
 
+def looked_up(known, texts, specials):
+    hashes, spell, number, bounds = bpe.hashed_words(texts, specials)
+    return bpe.place_ids(number, bounds, *known.look_up(hashes, spell)).to_pylist()
+
+
+def test_known_words_are_encoded_once(path, monkeypatch):
+    spec, tok = bpe.read_tokenizer(path), Tokenizer.from_file(path)
+    specials, asked = bpe.load_tokenizer(spec)[1], []
+    monkeypatch.setattr(bpe, "encode_words", lambda words, s, own=bpe.encode_words: asked.extend(words) or own(words, s))
+    known = bpe.KnownWords(spec)
+    # Made-up texts; U+F0000 is also the first sign that may stand for a special token while a text is cut.
+    for texts in (["the cat", "", "a<|endoftext|>cat"], ["\U000F0000 the dog"], ["<|startoftext|>the\U000F0000<|endoftext|> dog's"]):
+        assert looked_up(known, texts, specials) == [tok.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(asked) == sorted(["the", "cat", "a", "<|endoftext|>", "\U000F0000", "dog", "<|startoftext|>", "'s"])
+    few = bpe.KnownWords(spec, most=1)
+    for texts in (["the cat saw"], ["the dog"], ["cat"]):
+        assert looked_up(few, texts, specials) == [tok.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_known_words_of_two_tokenizers(path, tmp_path):
+    with open(path, encoding="utf-8") as f:
+        other = json.load(f)
+    vocab = other["model"]["vocab"]
+    vocab["cat</w>"], vocab["dog</w>"] = vocab["dog</w>"], vocab["cat</w>"]
+    (tmp_path / "other.json").write_text(json.dumps(other), encoding="utf-8")
+    ids = [looked_up(bpe.known_words(bpe.read_tokenizer(str(p))), ["cat dog"], {})[0] for p in (path, tmp_path / "other.json")]
+    assert ids[0] == ids[1][::-1] != ids[1]
+
+
 def test_refuses_other_tokenizers():
     with pytest.raises(ValueError):
         bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

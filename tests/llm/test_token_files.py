@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from motorlake.llm.queries import tokenizer_path
-from motorlake.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files
+from motorlake.llm.token_files import (pack_ranks, rank_ids, read_token_files, tokenize_in_order, unpack_ranks,
+                                       write_token_files)
 
 
 @settings(max_examples=60, deadline=None)
@@ -33,6 +34,15 @@ def test_documents_come_back_in_order(spark, tmp_path):
         start += len(want)
 
 
+def test_ids_are_counted_while_texts_are_encoded(spark):
+    docs = spark.createDataFrame([(i, "the cat the dog") for i in range(7)] + [(None, None)], "doc_id long, text string")
+    rows = tokenize_in_order(docs, tokenizer_path(), end_id=70_000, shards=3)
+    tokens = [i for r in rows.where("uses IS NULL").collect() for i in np.frombuffer(r.ids, "<u4").tolist()]
+    ranks = {r.id: r["rank"] for r in rank_ids(rows.where("uses IS NOT NULL")).collect()}
+    assert len(tokens) == 4 * 7 + 8
+    assert ranks == {i: k for k, i in enumerate(sorted(set(tokens), key=lambda i: (-tokens.count(i), i)))}
+
+
 def test_no_documents(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     write_token_files(docs, str(tmp_path / "t"), tokenizer_path(), end_id=1, shards=2)
